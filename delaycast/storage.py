@@ -37,14 +37,33 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "delaycast", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Later actions read the written blocks instead of rerunning the plan, and a
-    lost executor costs a re-read, not a recomputation from the raw files.
+    Later actions scan the written columns instead of rerunning the plan, and
+    a lost executor costs a re-read of shared files, not a recomputation from
+    the raw input.  The plan runs exactly once (a lineage checkpoint of an
+    uncached plan would run it twice).
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_job_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame, scan: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Give ``df`` at least one partition per core before repeated work on it.
+
+    A narrow input (a file of one row group, say) would otherwise run every
+    later pass in a handful of tasks.  The width is read from ``scan``, the
+    plain file scan that ``df`` keeps the partitioning of (through narrow
+    steps and broadcast joins), because asking an adaptive plan with
+    exchanges for its partitions would run those exchanges.  An input that
+    already has enough partitions is never shuffled for this.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    width = (scan if scan is not None else df).rdd.getNumPartitions()
+    return df.repartition(target) if width < target else df
 
 
 # Largest dimension, in rows, that is sent whole to every task.
