@@ -20,7 +20,7 @@ from delaycast.operators.scoring import rmse_table
 from delaycast.operators.typing import project_airports, type_flight_lines
 from delaycast.plans.preparation import prepare_flights
 from delaycast.plans.tables import airport_lines, flight_lines
-from delaycast.storage import new_job_dir
+from delaycast.storage import new_job_dir, spread
 
 
 def _prepared(spark: SparkSession, data_dir: str):
@@ -171,7 +171,8 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tree feature slots are categories, and how their values are numbered."""
     from delaycast.operators.encoding import TREE_INPUTS, category_slots, fit_category_indexer, tree_assembler
 
-    assembled = tree_assembler().transform(_prepared(spark, data_dir).clean_columns())
+    prep = _prepared(spark, data_dir)
+    assembled = tree_assembler().transform(spread(prep.clean_columns(), prep.typed))
     return category_slots(spark, fit_category_indexer(assembled), TREE_INPUTS)
 
 
@@ -197,10 +198,13 @@ def lasso_regression(spark: SparkSession, data_dir: str, reg_param: float = 0.1)
     from delaycast.operators.models import lasso
 
     prep = _prepared(spark, data_dir)
-    clean = prep.clean_columns()
-    encoder = fit_one_hot(clean, _carrier_count(prep))
-    rows = linear_assembler().transform(encoder.transform(clean)).select(LABEL, "features")
-    model = lasso(LABEL, reg_param=reg_param).fit(rows)
+    clean = spread(prep.clean_columns(), prep.typed).persist()
+    try:
+        encoder = fit_one_hot(clean, _carrier_count(prep))
+        rows = linear_assembler().transform(encoder.transform(clean)).select(LABEL, "features")
+        model = lasso(LABEL, reg_param=reg_param).fit(rows)
+    finally:
+        clean.unpersist()
     terms = [("intercept", float(model.intercept))] + [
         (f"f{i}", float(w)) for i, w in enumerate(model.coefficients.toArray())
     ]
@@ -365,7 +369,8 @@ def upsert_flight_table(spark: SparkSession, table_path: str | None, delivered:
 
 def merge_redelivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight lines merged into an empty flight table: the latest row per natural key."""
-    return upsert_flight_table(spark, None, flight_lines(spark, data_dir), new_job_dir(spark, "merged-flights"))
+    lines = flight_lines(spark, data_dir)
+    return upsert_flight_table(spark, None, spread(lines), new_job_dir(spark, "merged-flights"))
 
 
 # ---------------------------------------------------------------- feed and sketches

@@ -49,21 +49,29 @@ class FlightPreparation:
     joined: DataFrame
     before_drop: DataFrame
     clean: DataFrame
+    raw_flights: DataFrame
+    raw_airports: DataFrame
 
     def clean_columns(self) -> DataFrame:
         """The clean table without its hidden row key."""
         return self.clean.drop(ROW_KEY)
 
 
-def prepare_flights(raw_flights: DataFrame, raw_airports: DataFrame, label: str = LABEL) -> FlightPreparation:
-    """Build every stage from raw flight lines and the raw airport lookup."""
+def prepare_flights(
+    raw_flights: DataFrame, raw_airports: DataFrame, label: str = LABEL, carriers: DataFrame | None = None
+) -> FlightPreparation:
+    """Build every stage from raw flight lines and the raw airport lookup.
+
+    ``carriers`` is a carrier index already computed (and written) from the
+    same lines; without it the index is part of the plan.
+    """
     typed = type_flight_lines(raw_flights)
     labelled = drop_null_label(typed, label)
-    carriers = carrier_index(labelled)
+    carriers = carriers if carriers is not None else carrier_index(labelled)
     airports = project_airports(raw_airports)
     timed = schedule_features(with_row_key(labelled))
     indexed = apply_carrier_index(timed, carriers)
     joined = join_both_airports(indexed, airports)
     before_drop = drop_unused_columns(joined, keep=[ROW_KEY])
     clean = drop_incomplete_rows(before_drop)
-    return FlightPreparation(typed, labelled, carriers, airports, joined, before_drop, clean)
+    return FlightPreparation(typed, labelled, carriers, airports, joined, before_drop, clean, raw_flights, raw_airports)
