@@ -12,12 +12,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from delaycast.operators.feed import report_features
 from delaycast.plans.tables import FEED, table_path
 from delaycast.sources.feed import FEED_COLUMNS, read_feed_stream
-from delaycast.streaming.runner import StreamPaths, batch_folder, start_append, start_batches
+from delaycast.streaming.runner import StreamPaths, batch_folder, read_batches, start_append, start_batches
 
 
 def deduplicated_reports(reports: DataFrame) -> DataFrame:
@@ -66,9 +67,20 @@ def hourly_departures(reports: DataFrame) -> DataFrame:
     )
 
 
+WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("origin", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("departures", T.LongType()),
+        T.StructField("avg_dep_delay", T.DoubleType()),
+        T.StructField("max_dep_delay", T.IntegerType()),
+    ]
+)
+
+
 def _window_changes(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(os.path.join(output, "changes"), batch_id))
+        batch.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "changes"), batch_id))
 
     return write
 
@@ -83,7 +95,7 @@ def run_hourly_windows(spark: SparkSession, feed_path: str, paths: StreamPaths,
 
 def current_hourly_windows(spark: SparkSession, output: str) -> DataFrame:
     """The latest row of every window: the one written by the highest batch id."""
-    changes = spark.read.parquet(os.path.join(output, "changes"))
+    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA)
     latest = Window.partitionBy(*WINDOW_KEY).orderBy(F.col("batch_id").desc())
     return (
         changes.withColumn("_r", F.row_number().over(latest))

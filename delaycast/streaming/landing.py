@@ -29,7 +29,7 @@ from delaycast.plans.preparation import ROW_KEY, with_row_key
 from delaycast.plans.tables import FLIGHTS, airport_lines, table_path
 from delaycast.sources.flights import LANDED_SCHEMA, ONTIME_COLUMNS, ONTIME_TEXT_SCHEMA
 from delaycast.sources.feed import read_parquet_stream
-from delaycast.streaming.runner import StreamPaths, batch_folder, start_append, start_batches
+from delaycast.streaming.runner import StreamPaths, batch_folder, read_batches, start_append, start_batches
 
 
 def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,6 +79,13 @@ CARRIER_COUNT_SCHEMA = T.StructType(
     [T.StructField("UniqueCarrier", T.StringType(), True), T.StructField("lines", T.LongType(), True)]
 )
 
+# Cleaned rows as each batch writes them: the model columns but the carrier
+# index, then the carrier code and the hidden row key.
+CLEAN_ROW_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType(), True) for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"]
+    + [T.StructField("UniqueCarrier", T.StringType(), True), T.StructField(ROW_KEY, T.LongType(), True)]
+)
+
 
 def _clean_batches(airports_raw: DataFrame, output: str):
     airports = project_airports(airports_raw)
@@ -88,14 +95,14 @@ def _clean_batches(airports_raw: DataFrame, output: str):
         labelled = drop_null_label(typed).persist()
         try:
             counts = carrier_index(labelled).select("UniqueCarrier", "lines")
-            counts.write.mode("overwrite").parquet(batch_folder(os.path.join(output, "carrier_lines"), batch_id))
+            counts.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "carrier_lines"), batch_id))
             timed = schedule_features(with_row_key(labelled))
             joined = join_both_airports(timed, airports)
             rows = drop_incomplete_rows(
                 joined.select(*[c for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"], "UniqueCarrier", ROW_KEY),
                 [c for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"],
             )
-            rows.write.mode("overwrite").parquet(batch_folder(os.path.join(output, "rows"), batch_id))
+            rows.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "rows"), batch_id))
         finally:
             labelled.unpersist()
 
@@ -117,13 +124,13 @@ def run_clean_stream(
 
 def current_clean_table(spark: SparkSession, output: str, keep_key: bool = False) -> DataFrame:
     """The clean table over every file processed so far, with the carrier index attached."""
-    counts = spark.read.parquet(os.path.join(output, "carrier_lines"))
+    counts = read_batches(spark, os.path.join(output, "carrier_lines"), CARRIER_COUNT_SCHEMA)
     totals = counts.groupBy("UniqueCarrier").agg(F.sum("lines").alias("lines"))
     from pyspark.sql import Window
 
     order = Window.orderBy(F.col("lines").desc(), F.col("UniqueCarrier").asc())
     index = totals.withColumn("UniqueCarrierInt", (F.row_number().over(order) - 1).cast("double"))
-    rows = spark.read.parquet(os.path.join(output, "rows"))
+    rows = read_batches(spark, os.path.join(output, "rows"), CLEAN_ROW_SCHEMA).drop("batch_id")
     indexed = apply_carrier_index(rows, index).where(F.col("UniqueCarrierInt").isNotNull())
     return indexed.select(*CLEAN_COLUMNS, *([ROW_KEY] if keep_key else []))
 

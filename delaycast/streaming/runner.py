@@ -10,9 +10,12 @@ landed so far and then stops, which is how scheduled incremental runs work.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from delaycast.storage import new_job_dir
@@ -61,5 +64,41 @@ def start_batches(
 
 
 def batch_folder(root: str, batch_id: int) -> str:
-    """The folder one micro-batch writes; rewriting it on a retry replaces, never duplicates."""
-    return os.path.join(root, f"batch_id={int(batch_id)}")
+    """A new folder for one attempt at writing a micro-batch.
+
+    Every attempt writes a folder of its own, never touching earlier ones; a
+    batch replayed after a failure reads the same input and writes the same
+    rows, and readers take one committed attempt per batch id.
+    """
+    return os.path.join(root, f"batch={int(batch_id):012d}-{uuid.uuid4().hex[:12]}")
+
+
+def committed_batch_folders(spark: SparkSession, root: str) -> list[str]:
+    """One committed attempt folder per batch id under ``root`` (the first by name)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    chosen: dict[int, str] = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = int(name[len("batch="):].split("-", 1)[0])
+        full = status.getPath().toString()
+        if batch not in chosen or full < chosen[batch]:
+            chosen[batch] = full
+    return [chosen[b] for b in sorted(chosen)]
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed micro-batch outputs under ``root``, with their ``batch_id``."""
+    folders = committed_batch_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
+    df = spark.read.schema(schema).parquet(*folders)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)-", 1).cast("bigint")
+    return df.withColumn("batch_id", batch)
