@@ -398,3 +398,33 @@ def approx_aircraft_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame
 
     lines = flight_lines(spark, data_dir).where(F.col("TailNum") != "NA")
     return approx_distinct_per_group(lines, "UniqueCarrier", "TailNum", 0.01, "aircraft")
+
+
+# ---------------------------------------------------------------- delay profiles
+
+
+def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late lines and delay minutes by cause, per carrier and flight month."""
+    from delaycast.operators.profiles import delay_cause_breakdown as breakdown
+
+    return breakdown(flight_lines(spark, data_dir))
+
+
+def taxi_out_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi-out lines, mean and largest value per origin airport."""
+    from delaycast.operators.profiles import taxi_out_by_origin as taxi
+
+    return taxi(flight_lines(spark, data_dir))
+
+
+def model_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of the tuned Lasso per carrier index, with the test rows scored."""
+    from delaycast.plans.modeling import fit_tuned_lasso, score_linear
+
+    table = _model_table(spark, data_dir)
+    table.check_trainable()
+    scored = score_linear(fit_tuned_lasso(table), table.test)
+    err = F.col("prediction") - F.col(LABEL)
+    return scored.groupBy("UniqueCarrierInt").agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("rows")
+    )

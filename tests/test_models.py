@@ -129,3 +129,12 @@ def test_linear_features_width(spark, tiny):
     assert widths == {10 + 7 + 12 + carriers - 1}
     tree = {len(r.features) for r in jobs.tree_feature_view(spark, tiny).select("features").collect()}
     assert tree == {13}
+
+
+def test_error_by_carrier_adds_up_to_overall(spark, tiny):
+    per = jobs.model_error_by_carrier(spark, tiny).collect()
+    overall = jobs.tuned_lasso_delay_model(spark, tiny).first()
+    rows = sum(r.rows for r in per)
+    assert rows == overall.test_rows
+    pooled = (sum(r.rmse ** 2 * r.rows for r in per) / rows) ** 0.5
+    assert pooled == pytest.approx(overall.rmse, rel=1e-9)

@@ -45,6 +45,8 @@ JOBS_WITH_SQL = [
     (feed_streams.hourly_departure_delay_windows, "hourly_departures"),
     (landing_streams.incremental_flight_ingest, "typed_landed_lines"),
     (landing_streams.streaming_clean_flights, "clean_flight_table"),
+    (jobs.delay_cause_breakdown, "delay_causes_by_carrier_month"),
+    (jobs.taxi_out_by_origin, "taxi_out_by_origin"),
 ]
 
 
