@@ -1,9 +1,10 @@
 """Regression estimators of arrival delay and their tuning.
 
 All models are MLlib estimators with their settings pinned, so a fit depends
-only on its data and seed.  Fitting is distributed: every iteration of the
-linear solver and every tree level is one aggregation over the cached rows;
-only coefficients, split rules and scalar metrics reach the driver.
+only on its data and seed.  Fitting is distributed: a linear fit is one
+aggregation of cross-products over the rows, every tree level one histogram
+aggregation; only coefficients, split rules and scalar metrics reach the
+driver.
 """
 
 from __future__ import annotations
@@ -24,9 +25,14 @@ def lasso(label: str, features: str = "features", reg_param: float = 0.1, max_it
     """Least squares with an unpenalised intercept plus ``reg_param * sum(sigma_j |w_j|)``.
 
     ``elasticNetParam=1`` makes the penalty pure L1; standardisation scales
-    each weight's penalty by its feature's standard deviation.
+    each weight's penalty by its feature's standard deviation.  The normal
+    solver aggregates the feature cross-products in a single pass over the
+    rows and runs the L1 quasi-Newton iterations on that small summary, so a
+    fit costs one pass instead of one pass per iteration (the feature count
+    stays far below the solver's 4096 limit).
     """
     return LinearRegression(
+        solver="normal",
         featuresCol=features,
         labelCol=label,
         predictionCol="prediction",
