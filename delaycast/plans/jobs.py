@@ -12,33 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaycast.operators import encoding, feed, models, profiles, quality, sketches, split
 from delaycast.operators.carriers import carrier_index
 from delaycast.operators.cleaning import CLEAN_COLUMNS, LABEL, drop_null_label, missing_counts
 from delaycast.operators.enrich import join_dest_airport, join_origin_airport
 from delaycast.operators.schedule import add_scheduled_seconds, cast_numeric, rebase_epoch
-from delaycast.operators.scoring import rmse_table
+from delaycast.operators.scoring import rmse_table, rmse_value
 from delaycast.operators.typing import project_airports, type_flight_lines
-from delaycast.plans.preparation import prepare_flights
-from delaycast.plans.tables import airport_lines, flight_lines
+from delaycast.plans import modeling
+from delaycast.plans.modeling import ModelTable
+from delaycast.plans.preparation import ROW_KEY, FlightPreparation, prepare_flights
+from delaycast.plans.tables import AIRPORTS, FLIGHTS, airport_lines, feed_reports, flight_lines, table_path
+from delaycast.sources.airports import read_airports
+from delaycast.sources.flights import read_flight_lines
 from delaycast.storage import new_job_dir, spread
 
 
-def _prepared(spark: SparkSession, data_dir: str):
+def prepared_flights(spark: SparkSession, data_dir: str) -> FlightPreparation:
+    """Every preparation stage over the tables of ``data_dir``."""
     return prepare_flights(flight_lines(spark, data_dir), airport_lines(spark, data_dir))
 
 
 def ingest_flight_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Read delivered flight files (CSV glob or landed table), type them and write the typed table."""
-    from delaycast.sources.flights import read_flight_lines
-
     type_flight_lines(read_flight_lines(spark, source)).write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
 def flight_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flight lines: nineteen usable columns, text kept or parsed to numbers."""
-    from delaycast.plans.tables import FLIGHTS, table_path
-
     return ingest_flight_files(spark, table_path(data_dir, FLIGHTS), new_job_dir(spark, "typed-flights"))
 
 
@@ -93,28 +95,28 @@ def index_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_unused_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen model columns of every enriched labelled line, nulls kept."""
-    return _prepared(spark, data_dir).before_drop.select(*CLEAN_COLUMNS)
+    return prepared_flights(spark, data_dir).before_drop.select(*CLEAN_COLUMNS)
 
 
 def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean model table: fourteen non-missing doubles per flight and airport match."""
-    return _prepared(spark, data_dir).clean_columns()
+    return prepared_flights(spark, data_dir).clean_columns()
 
 
 def baseline_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of arrival delay over all clean rows."""
-    return _prepared(spark, data_dir).clean.agg(F.stddev_samp(LABEL).alias("stddev"))
+    return prepared_flights(spark, data_dir).clean.agg(F.stddev_samp(LABEL).alias("stddev"))
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the guess that arrival delay equals departure delay, over the clean rows."""
-    clean = _prepared(spark, data_dir).clean.withColumn("prediction", F.col("DepDelay"))
+    clean = prepared_flights(spark, data_dir).clean.withColumn("prediction", F.col("DepDelay"))
     return rmse_table(clean, LABEL, "prediction")
 
 
 def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning stage: raw, labelled, joined, clean."""
-    prep = _prepared(spark, data_dir)
+    prep = prepared_flights(spark, data_dir)
     label_present = (~(F.col(LABEL).isNull() | F.isnan(LABEL))).cast("bigint")
     first = prep.typed.agg(F.count(F.lit(1)).alias("raw"), F.sum(label_present).alias("labelled"))
     complete = F.lit(True)
@@ -130,7 +132,7 @@ def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile_before_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per model column just before the final null drop."""
-    return missing_counts(_prepared(spark, data_dir).before_drop, CLEAN_COLUMNS)
+    return missing_counts(prepared_flights(spark, data_dir).before_drop, CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- features and models
@@ -142,67 +144,53 @@ def _carrier_count(prep) -> int:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dummy lists of weekday, month and carrier index for every clean row."""
-    from delaycast.operators.encoding import dummies_as_arrays, fit_one_hot
-
-    prep = _prepared(spark, data_dir)
+    prep = prepared_flights(spark, data_dir)
     clean = prep.clean_columns()
-    encoder = fit_one_hot(clean, _carrier_count(prep))
-    return dummies_as_arrays(encoder.transform(clean))
+    encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
+    return encoding.dummies_as_arrays(encoder.transform(clean))
 
 
 def linear_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and flat linear feature list of every clean row."""
-    from delaycast.operators.encoding import features_as_array, fit_one_hot, linear_assembler
-
-    prep = _prepared(spark, data_dir)
+    prep = prepared_flights(spark, data_dir)
     clean = prep.clean_columns()
-    encoder = fit_one_hot(clean, _carrier_count(prep))
-    return features_as_array(linear_assembler().transform(encoder.transform(clean)), LABEL)
+    encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
+    return encoding.features_as_array(encoding.linear_assembler().transform(encoder.transform(clean)), LABEL)
 
 
 def tree_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and the thirteen tree features of every clean row."""
-    from delaycast.operators.encoding import features_as_array, tree_assembler
-
-    return features_as_array(tree_assembler().transform(_prepared(spark, data_dir).clean_columns()), LABEL)
+    clean = prepared_flights(spark, data_dir).clean_columns()
+    return encoding.features_as_array(encoding.tree_assembler().transform(clean), LABEL)
 
 
 def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tree feature slots are categories, and how their values are numbered."""
-    from delaycast.operators.encoding import TREE_INPUTS, category_slots, fit_category_indexer, tree_assembler
-
-    prep = _prepared(spark, data_dir)
-    assembled = tree_assembler().transform(spread(prep.clean_columns(), prep.typed))
-    return category_slots(spark, fit_category_indexer(assembled), TREE_INPUTS)
+    prep = prepared_flights(spark, data_dir)
+    assembled = encoding.tree_assembler().transform(spread(prep.clean_columns(), prep.typed))
+    return encoding.category_slots(spark, encoding.fit_category_indexer(assembled), encoding.TREE_INPUTS)
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with its repeatable training flag."""
-    from delaycast.operators.split import train_test_split
-    from delaycast.plans.preparation import ROW_KEY
-
-    return train_test_split(_prepared(spark, data_dir).clean, ROW_KEY).select(*CLEAN_COLUMNS, "is_train")
+    flagged = split.train_test_split(prepared_flights(spark, data_dir).clean, ROW_KEY)
+    return flagged.select(*CLEAN_COLUMNS, "is_train")
 
 
 def lasso_on_departure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact one-feature Lasso of arrival delay on departure delay for each regularisation value."""
-    from delaycast.operators.models import one_feature_lasso_path
-
     labelled = drop_null_label(type_flight_lines(flight_lines(spark, data_dir)))
-    return one_feature_lasso_path(labelled, "DepDelay", LABEL)
+    return models.one_feature_lasso_path(labelled, "DepDelay", LABEL)
 
 
 def lasso_regression(spark: SparkSession, data_dir: str, reg_param: float = 0.1) -> DataFrame:
     """Lasso coefficients over all clean rows in the linear layout: intercept, then f0, f1, ..."""
-    from delaycast.operators.encoding import fit_one_hot, linear_assembler
-    from delaycast.operators.models import lasso
-
-    prep = _prepared(spark, data_dir)
+    prep = prepared_flights(spark, data_dir)
     clean = spread(prep.clean_columns(), prep.typed).persist()
     try:
-        encoder = fit_one_hot(clean, _carrier_count(prep))
-        rows = linear_assembler().transform(encoder.transform(clean)).select(LABEL, "features")
-        model = lasso(LABEL, reg_param=reg_param).fit(rows)
+        encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
+        rows = encoding.linear_assembler().transform(encoder.transform(clean)).select(LABEL, "features")
+        model = models.lasso(LABEL, reg_param=reg_param).fit(rows)
     finally:
         clean.unpersist()
     terms = [("intercept", float(model.intercept))] + [
@@ -211,17 +199,14 @@ def lasso_regression(spark: SparkSession, data_dir: str, reg_param: float = 0.1)
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
-def _model_table(spark: SparkSession, data_dir: str):
-    from delaycast.plans.modeling import build_model_table
-
-    return build_model_table(_prepared(spark, data_dir))
+def model_table_for(spark: SparkSession, data_dir: str) -> ModelTable:
+    """The split model table over the tables of ``data_dir``, written once."""
+    return modeling.build_model_table(prepared_flights(spark, data_dir))
 
 
 def cross_validate_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean three-fold validation RMSE of each Lasso regularisation value on the training rows."""
-    from delaycast.plans.modeling import fit_tuned_lasso
-
-    tuned = fit_tuned_lasso(_model_table(spark, data_dir))
+    tuned = modeling.fit_tuned_lasso(model_table_for(spark, data_dir))
     best = min(range(len(tuned.mean_rmse)), key=lambda i: (tuned.mean_rmse[i], tuned.reg_grid[i]))
     rows = [(float(r), m, i == best) for i, (r, m) in enumerate(zip(tuned.reg_grid, tuned.mean_rmse))]
     return spark.createDataFrame(rows, "reg_param double, mean_rmse double, best boolean")
@@ -229,22 +214,17 @@ def cross_validate_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out clean rows with the tuned linear model's prediction."""
-    from delaycast.plans.modeling import fit_tuned_lasso, score_linear
-
-    table = _model_table(spark, data_dir)
-    tuned = fit_tuned_lasso(table)
-    return score_linear(tuned, table.test).select(*CLEAN_COLUMNS, "prediction")
+    table = model_table_for(spark, data_dir)
+    tuned = modeling.fit_tuned_lasso(table)
+    return modeling.score_linear(tuned, table.test).select(*CLEAN_COLUMNS, "prediction")
 
 
 def tuned_lasso_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen regularisation and test RMSE of the cross-validated Lasso."""
-    from delaycast.plans.modeling import fit_tuned_lasso, score_linear
-    from delaycast.operators.scoring import rmse_value
-
-    table = _model_table(spark, data_dir)
+    table = model_table_for(spark, data_dir)
     table.check_trainable()
-    tuned = fit_tuned_lasso(table)
-    rmse = rmse_value(score_linear(tuned, table.test), LABEL)
+    tuned = modeling.fit_tuned_lasso(table)
+    rmse = rmse_value(modeling.score_linear(tuned, table.test), LABEL)
     train, test = table.split_sizes()
     return spark.createDataFrame(
         [(tuned.reg_param, rmse, train, test)], "reg_param double, rmse double, train_rows bigint, test_rows bigint"
@@ -253,37 +233,30 @@ def tuned_lasso_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of a random forest on the tree features, with the split sizes."""
-    from delaycast.plans.modeling import fit_forest, split_score, tree_rows, tree_test_rmse
-
-    table = _model_table(spark, data_dir)
+    table = model_table_for(spark, data_dir)
     table.check_trainable()
-    inputs = tree_rows(table)
-    return split_score(spark, tree_test_rmse(fit_forest(table, inputs), table, inputs), table)
+    inputs = modeling.tree_rows(table)
+    forest = modeling.fit_forest(table, inputs)
+    return modeling.split_score(spark, modeling.tree_test_rmse(forest, table, inputs), table)
 
 
 def boosted_trees_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of gradient-boosted trees on the tree features, with the split sizes."""
-    from delaycast.plans.modeling import fit_boosted, split_score, tree_rows, tree_test_rmse
-
-    table = _model_table(spark, data_dir)
+    table = model_table_for(spark, data_dir)
     table.check_trainable()
-    inputs = tree_rows(table)
-    return split_score(spark, tree_test_rmse(fit_boosted(table, inputs), table, inputs), table)
+    inputs = modeling.tree_rows(table)
+    boosted = modeling.fit_boosted(table, inputs)
+    return modeling.split_score(spark, modeling.tree_test_rmse(boosted, table, inputs), table)
 
 
 def run_model_report(spark: SparkSession, flights_path: str, airports_path: str) -> DataFrame:
     """The whole job from delivered flight files and the airport file to the four-row comparison."""
-    from delaycast.plans.modeling import model_report, model_table
-    from delaycast.sources.airports import read_airports
-    from delaycast.sources.flights import read_flight_lines
-
-    return model_report(model_table(spark, read_flight_lines(spark, flights_path), read_airports(spark, airports_path)))
+    flights = read_flight_lines(spark, flights_path)
+    return modeling.model_report(modeling.model_table(spark, flights, read_airports(spark, airports_path)))
 
 
 def arrival_delay_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline spread and three models' test error over one shared split."""
-    from delaycast.plans.tables import AIRPORTS, FLIGHTS, table_path
-
     return run_model_report(spark, table_path(data_dir, FLIGHTS), table_path(data_dir, AIRPORTS))
 
 
@@ -298,59 +271,43 @@ def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def unmatched_airport_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of flight lines whose origin or destination is missing from the lookup."""
-    from delaycast.operators.quality import unmatched_airport_lines
-
-    found = unmatched_airport_lines(flight_lines(spark, data_dir), airport_lines(spark, data_dir))
+    found = quality.unmatched_airport_lines(flight_lines(spark, data_dir), airport_lines(spark, data_dir))
     return _write_table(spark, found, "unmatched-airport-lines")
 
 
 def duplicate_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport codes listed more than once, with copies and distinct coordinate pairs."""
-    from delaycast.operators.quality import duplicate_airport_codes as dupes
-
-    return dupes(airport_lines(spark, data_dir))
+    return quality.duplicate_airport_codes(airport_lines(spark, data_dir))
 
 
 def airport_coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport rows whose coordinates are missing, unparsable or off the globe."""
-    from delaycast.operators.quality import bad_airport_coordinates
-
-    return bad_airport_coordinates(airport_lines(spark, data_dir))
+    return quality.bad_airport_coordinates(airport_lines(spark, data_dir))
 
 
 def clock_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of scheduled clock texts by form, and of overnight arrivals."""
-    from delaycast.operators.quality import clock_format_profile as profile
-
-    return profile(flight_lines(spark, data_dir))
+    return quality.clock_format_profile(flight_lines(spark, data_dir))
 
 
 def duplicate_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight lines delivered more than once, with their number of copies."""
-    from delaycast.operators.quality import repeated_lines
-
-    return repeated_lines(flight_lines(spark, data_dir))
+    return quality.repeated_lines(flight_lines(spark, data_dir))
 
 
 def distinct_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw flight table with exact repeated lines removed, written as a table."""
-    from delaycast.operators.quality import distinct_lines
-
-    return _write_table(spark, distinct_lines(flight_lines(spark, data_dir)), "distinct-flight-lines")
+    return _write_table(spark, quality.distinct_lines(flight_lines(spark, data_dir)), "distinct-flight-lines")
 
 
 def late_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that arrived in a later month's file than the month they describe."""
-    from delaycast.operators.quality import late_lines
-
-    return late_lines(flight_lines(spark, data_dir))
+    return quality.late_lines(flight_lines(spark, data_dir))
 
 
 def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose natural key occurs with differing contents."""
-    from delaycast.operators.quality import natural_key_conflicts as conflicts
-
-    return conflicts(flight_lines(spark, data_dir))
+    return quality.natural_key_conflicts(flight_lines(spark, data_dir))
 
 
 def upsert_flight_table(spark: SparkSession, table_path: str | None, delivered: DataFrame, output_path: str) -> DataFrame:
@@ -360,10 +317,9 @@ def upsert_flight_table(spark: SparkSession, table_path: str | None, delivered:
     table cannot be overwritten while it is being read.  Merging the same
     lines again leaves the content unchanged.
     """
-    from delaycast.operators.quality import merge_flight_lines
 
     existing = spark.read.parquet(table_path) if table_path else None
-    merge_flight_lines(existing, delivered).write.mode("errorifexists").parquet(output_path)
+    quality.merge_flight_lines(existing, delivered).write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -378,26 +334,19 @@ def merge_redelivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_feed_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct take-off report with its recorded arrival delay."""
-    from delaycast.operators.feed import recorded_outcomes
-    from delaycast.plans.tables import feed_reports
-
-    return recorded_outcomes(feed_reports(spark, data_dir), flight_lines(spark, data_dir))
+    return feed.recorded_outcomes(feed_reports(spark, data_dir), flight_lines(spark, data_dir))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of arrival delay over labelled lines, within 0.1% rank error."""
-    from delaycast.operators.sketches import approx_quantiles
-
     labelled = drop_null_label(type_flight_lines(flight_lines(spark, data_dir)))
-    return approx_quantiles(labelled, LABEL).select("quantile", F.col(LABEL).alias("arr_delay"))
+    return sketches.approx_quantiles(labelled, LABEL).select("quantile", F.col(LABEL).alias("arr_delay"))
 
 
 def approx_aircraft_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct aircraft (tail numbers) per carrier, within about 1%."""
-    from delaycast.operators.sketches import approx_distinct_per_group
-
     lines = flight_lines(spark, data_dir).where(F.col("TailNum") != "NA")
-    return approx_distinct_per_group(lines, "UniqueCarrier", "TailNum", 0.01, "aircraft")
+    return sketches.approx_distinct_per_group(lines, "UniqueCarrier", "TailNum", 0.01, "aircraft")
 
 
 # ---------------------------------------------------------------- delay profiles
@@ -405,25 +354,19 @@ def approx_aircraft_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late lines and delay minutes by cause, per carrier and flight month."""
-    from delaycast.operators.profiles import delay_cause_breakdown as breakdown
-
-    return breakdown(flight_lines(spark, data_dir))
+    return profiles.delay_cause_breakdown(flight_lines(spark, data_dir))
 
 
 def taxi_out_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi-out lines, mean and largest value per origin airport."""
-    from delaycast.operators.profiles import taxi_out_by_origin as taxi
-
-    return taxi(flight_lines(spark, data_dir))
+    return profiles.taxi_out_by_origin(flight_lines(spark, data_dir))
 
 
 def model_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the tuned Lasso per carrier index, with the test rows scored."""
-    from delaycast.plans.modeling import fit_tuned_lasso, score_linear
-
-    table = _model_table(spark, data_dir)
+    table = model_table_for(spark, data_dir)
     table.check_trainable()
-    scored = score_linear(fit_tuned_lasso(table), table.test)
+    scored = modeling.score_linear(modeling.fit_tuned_lasso(table), table.test)
     err = F.col("prediction") - F.col(LABEL)
     return scored.groupBy("UniqueCarrierInt").agg(
         F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("rows")

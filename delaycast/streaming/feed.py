@@ -141,10 +141,10 @@ def run_feed_scoring(spark: SparkSession, feed_path: str, model_path: str, paths
 
 def train_scoring_model(spark: SparkSession, data_dir: str, model_path: str) -> None:
     """Fit the tuned Lasso on the training flights and save it with its lookups."""
-    from delaycast.plans.jobs import _prepared
+    from delaycast.plans.jobs import prepared_flights
     from delaycast.plans.modeling import build_model_table, fit_tuned_lasso, save_tuned_lasso
 
-    table = build_model_table(_prepared(spark, data_dir))
+    table = build_model_table(prepared_flights(spark, data_dir))
     save_tuned_lasso(fit_tuned_lasso(table), table, model_path)
 
 

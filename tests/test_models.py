@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from delaycast.operators.models import lasso, one_feature_lasso_path
 from delaycast.plans import jobs
 from delaycast.plans.modeling import build_model_table, fit_tuned_lasso, model_report
-from delaycast.plans.jobs import _prepared
+from delaycast.plans.jobs import prepared_flights
 
 
 def lasso_objective(X, y, b, w, lam):
@@ -68,7 +68,7 @@ def test_lasso_regression_reaches_the_minimum(spark, tiny):
 def tiny_table(spark, data_root):
     import os
 
-    return build_model_table(_prepared(spark, os.path.join(data_root, "sf0.001")))
+    return build_model_table(prepared_flights(spark, os.path.join(data_root, "sf0.001")))
 
 
 def test_cross_validation_laws(spark, tiny):

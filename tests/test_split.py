@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.split import train_test_split, with_folds
 from delaycast.plans import jobs
-from delaycast.plans.jobs import _prepared
+from delaycast.plans.jobs import prepared_flights
 from delaycast.plans.preparation import ROW_KEY
 
 
@@ -21,20 +21,20 @@ def test_split_is_complete_and_share_near_weights(spark, small):
 
 
 def test_split_independent_of_partitioning(spark, tiny):
-    clean = _prepared(spark, tiny).clean
+    clean = prepared_flights(spark, tiny).clean
     one = train_test_split(clean.coalesce(1), ROW_KEY).select(ROW_KEY, "is_train")
     four = train_test_split(clean.repartition(4), ROW_KEY).select(ROW_KEY, "is_train")
     assert sorted(one.collect()) == sorted(four.collect())
 
 
 def test_same_flight_same_side(spark, tiny):
-    split = train_test_split(_prepared(spark, tiny).clean, ROW_KEY)
+    split = train_test_split(prepared_flights(spark, tiny).clean, ROW_KEY)
     sides = split.groupBy(ROW_KEY).agg(F.countDistinct("is_train").alias("n"))
     assert sides.where("n > 1").count() == 0
 
 
 def test_folds_balanced_and_independent_of_split(spark, small):
-    rows = with_folds(train_test_split(_prepared(spark, small).clean, ROW_KEY), ROW_KEY, 3)
+    rows = with_folds(train_test_split(prepared_flights(spark, small).clean, ROW_KEY), ROW_KEY, 3)
     table = {(r.is_train, r.fold): r["count"] for r in rows.groupBy("is_train", "fold").count().collect()}
     train = [table[(True, f)] for f in range(3)]
     test = [table[(False, f)] for f in range(3)]
