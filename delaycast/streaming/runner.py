@@ -21,6 +21,22 @@ from pyspark.sql.streaming import StreamingQuery
 from delaycast.storage import new_job_dir
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a state store.
+
+    Deduplication remembers every report id it has seen; the default store
+    holds all of it in executor memory, RocksDB keeps it on local disk and
+    uploads changes with each checkpoint.  A query must keep the provider it
+    was first started with, so the choice is only made when none was set.
+    """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 @dataclass
 class StreamPaths:
     """Output table and checkpoint folder of one streaming job."""
@@ -38,6 +54,7 @@ def start_append(
     df: DataFrame, paths: StreamPaths, until_caught_up: bool = True, name: str | None = None
 ) -> StreamingQuery:
     """Append a stream's rows to a Parquet table; the file sink commits each batch once."""
+    keep_state_on_disk(df.sparkSession)
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", paths.checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -54,6 +71,7 @@ def start_batches(
     name: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handler(batch_df, batch_id)``, which must be idempotent per batch id."""
+    keep_state_on_disk(df.sparkSession)
     writer = (
         df.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", paths.checkpoint)
     )
