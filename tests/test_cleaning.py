@@ -15,6 +15,7 @@ from delaycast.sources.flights import ONTIME_COLUMNS
 
 
 def flight_row(**kw):
+    # An invented flight line, made up for the test.
     base = dict.fromkeys(ONTIME_COLUMNS, None)
     base.update(
         Year="2008", Month="1", DayofMonth="3", DayOfWeek="4", CRSDepTime="905", CRSArrTime="1130",

@@ -19,6 +19,7 @@ from delaycast.sources.flights import LANDED_COLUMNS, LANDED_SCHEMA
 
 
 def line(src_file="f1.csv", src_line=2, **kw):
+    # An invented landed line, made up for the test.
     row = dict.fromkeys(LANDED_COLUMNS, None)
     row.update(
         src_file=src_file, src_line=src_line, Year="2008", Month="3", DayofMonth="9", UniqueCarrier="AA",

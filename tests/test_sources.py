@@ -51,6 +51,7 @@ def test_header_in_other_order_fails(spark, tiny, scratch):
 
 def test_airport_csv(spark, scratch):
     path = os.path.join(scratch, "airports.csv")
+    # Made-up airports for the test.
     with open(path, "w") as f:
         f.write("iata,airport,city,state,country,lat,long\n")
         f.write('AAA,"Made-up Field, East",Town,ST,USA,30.5,-90.25\n')
