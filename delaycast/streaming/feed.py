@@ -155,3 +155,34 @@ def departure_feed_delay_scoring(spark: SparkSession, data_dir: str) -> DataFram
     train_scoring_model(spark, data_dir, model_path)
     run_feed_scoring(spark, table_path(data_dir, FEED), model_path, paths).awaitTermination()
     return spark.read.parquet(paths.output)
+
+
+# ---------------------------------------------------------------- judging live predictions
+
+
+def prediction_error_by_hour(scored: DataFrame, outcomes: DataFrame, reports: DataFrame) -> DataFrame:
+    """RMSE of live predictions per origin and UTC hour, over reports whose arrival delay is known.
+
+    ``scored`` holds (event_id, prediction), ``outcomes`` the recorded arrival
+    delay per report and ``reports`` the feed.  Reports are reduced to one row
+    per id before joining, and the aggregation is partial per task.
+    """
+    utc_hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    hours = reports.select("event_id", utc_hour.alias("hour")).dropDuplicates(["event_id"])
+    known = outcomes.where(F.col("arr_delay").isNotNull()).select("event_id", "origin", "arr_delay")
+    err = F.col("prediction") - F.col("arr_delay")
+    return (
+        scored.join(known, "event_id").join(hours, "event_id")
+        .groupBy("origin", "hour")
+        .agg(F.count(F.lit(1)).alias("reports"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    )
+
+
+def feed_prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live-scoring error per origin and hour, once the flights' arrival delays are recorded."""
+    from delaycast.operators.feed import recorded_outcomes
+    from delaycast.plans.tables import feed_reports, flight_lines
+
+    scored = departure_feed_delay_scoring(spark, data_dir)
+    reports = feed_reports(spark, data_dir)
+    return prediction_error_by_hour(scored, recorded_outcomes(reports, flight_lines(spark, data_dir)), reports)

@@ -126,3 +126,19 @@ def test_feed_predictions_beat_half_the_spread(spark, tiny, scratch):
     spread = jobs.baseline_stddev(spark, tiny).first().stddev
     assert joined.count() > 0 and err < spread / 2
     assert distinct_reports(feed).count() == feed.select("event_id").distinct().count()
+
+
+def test_prediction_error_by_hour_pools_to_overall(spark, tiny, scratch):
+    model_path = os.path.join(scratch, "model")
+    feed_streams.train_scoring_model(spark, tiny, model_path)
+    saved = load_tuned_lasso(spark, model_path)
+    feed = spark.read.parquet(os.path.join(tiny, "departure_feed.parquet"))
+    scored = feed_streams.scored_reports(feed, saved)
+    outcomes = jobs.departure_feed_outcome_join(spark, tiny)
+    per_hour = feed_streams.prediction_error_by_hour(scored, outcomes, feed).collect()
+    joined = scored.join(outcomes.where("arr_delay IS NOT NULL"), "event_id")
+    overall = joined.selectExpr("avg((prediction - arr_delay) * (prediction - arr_delay)) AS mse", "count(*) AS n").first()
+    n = sum(r.reports for r in per_hour)
+    assert n == overall.n > 0
+    pooled = sum(r.rmse ** 2 * r.reports for r in per_hour) / n
+    assert abs(pooled - overall.mse) < 1e-6 * max(1.0, overall.mse)
