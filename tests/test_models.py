@@ -138,3 +138,40 @@ def test_error_by_carrier_adds_up_to_overall(spark, tiny):
     assert rows == overall.test_rows
     pooled = (sum(r.rmse ** 2 * r.rows for r in per) / rows) ** 0.5
     assert pooled == pytest.approx(overall.rmse, rel=1e-9)
+
+
+def test_category_slots_match_brute_force(spark, tiny):
+    rows = jobs.tree_feature_view(spark, tiny).collect()
+    X = np.array([r.features for r in rows])
+    got = {r.slot: r for r in jobs.index_categorical_features(spark, tiny).collect()}
+    for slot in range(X.shape[1]):
+        values = sorted(set(X[:, slot]))
+        r = got[slot]
+        assert r.categorical == (len(values) <= 15)
+        if r.categorical:
+            ordered = ([0.0] if 0.0 in values else []) + [v for v in values if v != 0.0]
+            assert r.categories == len(values)
+            assert r.value_index == {v: float(i) for i, v in enumerate(ordered)}
+        else:
+            assert r.categories is None and r.value_index is None
+
+
+def test_cross_validation_matches_brute_force(spark, tiny_table):
+    from delaycast.operators.split import with_folds
+    from delaycast.plans.modeling import linear_rows
+    from delaycast.plans.preparation import ROW_KEY
+
+    _, assembled = linear_rows(tiny_table)
+    train = with_folds(assembled.where("is_train"), ROW_KEY, 3).select("ArrDelay", "features", "fold").collect()
+    X = np.array([r.features for r in train])
+    y = np.array([r.ArrDelay for r in train])
+    fold = np.array([r.fold for r in train])
+    tuned = fit_tuned_lasso(tiny_table)
+    for lam, mllib_rmse in zip(tuned.reg_grid, tuned.mean_rmse):
+        errors = []
+        for k in range(3):
+            fit_rows, val_rows = fold != k, fold == k
+            b, w = coordinate_descent(X[fit_rows], y[fit_rows], lam)
+            r = y[val_rows] - b - X[val_rows] @ w
+            errors.append(np.sqrt(np.mean(r * r)))
+        assert mllib_rmse == pytest.approx(np.mean(errors), rel=2e-3)
