@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import struct
+
+import xxhash
 from pyspark.sql import functions as F
 
 from delaycast.operators.split import train_test_split, with_folds
@@ -40,3 +43,34 @@ def test_folds_balanced_and_independent_of_split(spark, small):
     test = [table[(False, f)] for f in range(3)]
     assert all(abs(n / sum(train) - 1 / 3) < 0.02 for n in train)
     assert all(abs(n / sum(test) - 1 / 3) < 0.03 for n in test)
+
+
+def _signed(u: int) -> int:
+    return u - (1 << 64) if u >= (1 << 63) else u
+
+
+def _xxh64_chain(parts: list[bytes], seed: int = 42) -> int:
+    h = seed
+    for p in parts:
+        h = xxhash.xxh64(p, seed=h).intdigest()
+    return _signed(h)
+
+
+def test_split_and_folds_match_an_independent_hash(spark, tiny):
+    """Recompute the key, the training flag and the fold of every row outside Spark."""
+    from delaycast.operators.split import fold_number, train_flag
+    from delaycast.plans.preparation import TYPED_KEY_COLUMNS, with_row_key
+
+    keyed = with_row_key(prepared_flights(spark, tiny).labelled)
+    rows = keyed.select(
+        *TYPED_KEY_COLUMNS, ROW_KEY, train_flag(ROW_KEY).alias("is_train"), fold_number(ROW_KEY).alias("fold")
+    ).collect()
+    assert rows
+    for r in rows:
+        texts = [r[c].encode("utf-8") for c in TYPED_KEY_COLUMNS if r[c] is not None]
+        key = _xxh64_chain(texts)
+        assert key == r[ROW_KEY]
+        seed = struct.pack("<i", 42)
+        bucket = _xxh64_chain([b"split", seed, struct.pack("<q", key)]) % 10000
+        assert (bucket < 7000) == r.is_train
+        assert _xxh64_chain([b"fold", seed, struct.pack("<q", key)]) % 3 == r.fold
