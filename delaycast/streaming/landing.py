@@ -66,6 +66,14 @@ def run_flight_ingest(
     return start_append(typed_landed_lines(lines), paths, until_caught_up)
 
 
+def run_csv_flight_ingest(
+    spark: SparkSession, landing_folder: str, paths: StreamPaths, until_caught_up: bool = True, max_files_per_trigger: int | None = None
+):
+    """Append the typed rows of every newly delivered CSV file to the flight table."""
+    lines = read_csv_landing_stream(spark, landing_folder, max_files_per_trigger)
+    return start_append(typed_landed_lines(lines), paths, until_caught_up)
+
+
 def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flight lines appended by a restartable stream over the landed files."""
     paths = StreamPaths.fresh(spark, "flight-ingest")
@@ -150,6 +158,7 @@ __all__ = [
     "read_csv_landing_stream",
     "read_landed_stream",
     "run_clean_stream",
+    "run_csv_flight_ingest",
     "run_flight_ingest",
     "streaming_clean_flights",
     "typed_landed_lines",

@@ -35,6 +35,7 @@ def land_in_parts(table_file: str, folder: str, parts: int) -> list[str]:
 
 
 def land(staged: list[str]) -> None:
+    """Make staged files visible to the stream, as a delivery would."""
     for path in staged:
         os.rename(path, path.replace(".staged-", "part-"))
 
@@ -142,3 +143,30 @@ def test_prediction_error_by_hour_pools_to_overall(spark, tiny, scratch):
     assert n == overall.n > 0
     pooled = sum(r.rmse ** 2 * r.reports for r in per_hour) / n
     assert abs(pooled - overall.mse) < 1e-6 * max(1.0, overall.mse)
+
+
+def test_csv_ingest_survives_restart(spark, tiny, scratch):
+    from delaycast.operators.typing import type_flight_lines
+    from delaycast.sources.flights import ONTIME_COLUMNS
+
+    lines = spark.read.parquet(os.path.join(tiny, "flight_records.parquet")).select(*ONTIME_COLUMNS).collect()
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    staged = []
+    for i in range(3):
+        path = os.path.join(folder, f".staged-{i}.csv")
+        with open(path, "w") as f:
+            f.write(",".join(ONTIME_COLUMNS) + "\n")
+            for r in lines[i::3]:
+                f.write(",".join("" if v is None else v for v in r) + "\n")
+        staged.append(path)
+    paths = paths_in(scratch)
+    land(staged[:1])
+    landing_streams.run_csv_flight_ingest(spark, folder, paths).awaitTermination()
+    land(staged[1:])
+    landing_streams.run_csv_flight_ingest(spark, folder, paths, max_files_per_trigger=1).awaitTermination()
+    out = spark.read.parquet(paths.output)
+    assert out.select("src_file").distinct().count() == 3
+    want = type_flight_lines(spark.createDataFrame([tuple(r) for r in lines], ", ".join(f"{c} string" for c in ONTIME_COLUMNS)))
+    got = out.drop("src_file", "src_line")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
