@@ -186,3 +186,35 @@ def feed_prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFra
     scored = departure_feed_delay_scoring(spark, data_dir)
     reports = feed_reports(spark, data_dir)
     return prediction_error_by_hour(scored, recorded_outcomes(reports, flight_lines(spark, data_dir)), reports)
+
+
+def prediction_drift_by_month(scored: DataFrame, outcomes: DataFrame, reports: DataFrame) -> DataFrame:
+    """Mean and RMS error of live predictions per scheduled month, where the outcome is known.
+
+    A mean error that moves away from zero month after month says the tuned
+    model no longer fits the flights it scores and should be refitted.
+    """
+    months = reports.select(
+        "event_id", F.year("flight_date").alias("year"), F.month("flight_date").alias("month")
+    ).dropDuplicates(["event_id"])
+    known = outcomes.where(F.col("arr_delay").isNotNull()).select("event_id", "arr_delay")
+    err = F.col("prediction") - F.col("arr_delay")
+    return (
+        scored.join(known, "event_id").join(months, "event_id")
+        .groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.avg(err).alias("mean_error"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+        )
+    )
+
+
+def scoring_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live-scoring bias and error per scheduled month of the feed."""
+    from delaycast.operators.feed import recorded_outcomes
+    from delaycast.plans.tables import feed_reports, flight_lines
+
+    scored = departure_feed_delay_scoring(spark, data_dir)
+    reports = feed_reports(spark, data_dir)
+    return prediction_drift_by_month(scored, recorded_outcomes(reports, flight_lines(spark, data_dir)), reports)

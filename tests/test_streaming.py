@@ -170,3 +170,18 @@ def test_csv_ingest_survives_restart(spark, tiny, scratch):
     want = type_flight_lines(spark.createDataFrame([tuple(r) for r in lines], ", ".join(f"{c} string" for c in ONTIME_COLUMNS)))
     got = out.drop("src_file", "src_line")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_drift_by_month_pools_to_overall_bias(spark, tiny, scratch):
+    model_path = os.path.join(scratch, "model")
+    feed_streams.train_scoring_model(spark, tiny, model_path)
+    saved = load_tuned_lasso(spark, model_path)
+    feed = spark.read.parquet(os.path.join(tiny, "departure_feed.parquet"))
+    scored = feed_streams.scored_reports(feed, saved)
+    outcomes = jobs.departure_feed_outcome_join(spark, tiny)
+    per_month = feed_streams.prediction_drift_by_month(scored, outcomes, feed).collect()
+    joined = scored.join(outcomes.where("arr_delay IS NOT NULL"), "event_id")
+    overall = joined.selectExpr("avg(prediction - arr_delay) AS bias", "count(*) AS n").first()
+    n = sum(r.reports for r in per_month)
+    assert n == overall.n and all(1 <= r.month <= 12 for r in per_month)
+    assert abs(sum(r.mean_error * r.reports for r in per_month) / n - overall.bias) < 1e-9
