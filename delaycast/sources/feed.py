@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from delaycast.storage import is_file
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType(), True),
@@ -29,15 +31,19 @@ FEED_SCHEMA = T.StructType(
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
+# Files taken into one micro-batch by default, so a large backlog is worked
+# off in bounded batches instead of one batch holding every landed file.
+FILES_PER_BATCH = 1000
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read stored take-off reports in batch."""
     return spark.read.parquet(path)
 
 
-def _folder_and_filter(path: str) -> tuple[str, str | None]:
+def _folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream needs a folder; a single file is read as its folder plus a name filter."""
-    if path.rstrip("/").endswith(".parquet") and not os.path.isdir(path):
+    if is_file(spark, path):
         return os.path.dirname(path.rstrip("/")) or ".", os.path.basename(path.rstrip("/"))
     return path, None
 
@@ -52,13 +58,13 @@ def read_parquet_stream(
 
     Each file is picked up once; progress lives in the writing query's
     checkpoint, so a restart continues with the files not yet processed.
+    A micro-batch takes at most ``max_files_per_trigger`` files.
     """
-    folder, name_filter = _folder_and_filter(path)
+    folder, name_filter = _folder_and_filter(spark, path)
     reader = spark.readStream.schema(schema)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(folder)
 
 

@@ -32,6 +32,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``, for any scheme the session can read."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a single file (on local disk or shared storage)."""
+    p, fs = hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder, never used before, for one run of a job."""
     return os.path.join(shared_root(spark), "delaycast", f"{name}-{uuid.uuid4().hex[:12]}")

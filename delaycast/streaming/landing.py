@@ -28,7 +28,7 @@ from delaycast.operators.typing import project_airports, typed_flight_expression
 from delaycast.plans.preparation import ROW_KEY, with_row_key
 from delaycast.plans.tables import FLIGHTS, airport_lines, table_path
 from delaycast.sources.flights import LANDED_SCHEMA, ONTIME_COLUMNS, ONTIME_TEXT_SCHEMA
-from delaycast.sources.feed import read_parquet_stream
+from delaycast.sources.feed import FILES_PER_BATCH, read_parquet_stream
 from delaycast.streaming.runner import StreamPaths, batch_folder, read_batches, start_append, start_batches
 
 
@@ -40,10 +40,11 @@ def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 def read_csv_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream delivered headered CSV files as text; a header that differs fails the file."""
     reader = (
-        spark.readStream.schema(ONTIME_TEXT_SCHEMA).option("header", True).option("enforceSchema", False)
+        spark.readStream.schema(ONTIME_TEXT_SCHEMA)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(folder)
     return df.select(
         F.col("_metadata.file_path").alias("src_file"), F.lit(None).cast("bigint").alias("src_line"), *ONTIME_COLUMNS

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from delaycast.storage import new_job_dir
+from delaycast.storage import hadoop_path, new_job_dir
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -94,8 +94,7 @@ def batch_folder(root: str, batch_id: int) -> str:
 def committed_batch_folders(spark: SparkSession, root: str) -> list[str]:
     """One committed attempt folder per batch id under ``root`` (the first by name)."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = hadoop_path(spark, root)
     if not fs.exists(path):
         return []
     chosen: dict[int, str] = {}
