@@ -5,11 +5,11 @@ are done, so a restart resumes with the rest.  Typed rows are appended and
 never changed afterwards.
 
 The clean table depends on carrier line counts over all labelled lines, which
-move as files land.  The stream therefore writes, per micro-batch, the
-cleaned rows with their carrier code and the batch's carrier line counts.
-Reading the table sums the counts, ranks the carriers and attaches the index,
-giving exactly the batch clean table over every file landed so far without
-rebuilding it from all files.
+move as files land.  The stream therefore parses each file once and stores its
+labelled lines with scheduled times and codes; reading the table ranks the
+carriers over everything stored, joins the airports and drops incomplete
+rows, giving exactly the batch clean table over every file landed so far
+without parsing any file again.
 """
 
 from __future__ import annotations
@@ -84,36 +84,26 @@ def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current clean table
 
-CARRIER_COUNT_SCHEMA = T.StructType(
-    [T.StructField("UniqueCarrier", T.StringType(), True), T.StructField("lines", T.LongType(), True)]
+# Labelled lines as each micro-batch stores them: parsed, with scheduled
+# times, before any airport join, carrying the codes the joins and the
+# carrier index need and the hidden row key.
+LABELLED_ROW_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("UniqueCarrierInt", "OriginLat", "OriginLong", "DestLat", "DestLong")]
+LABELLED_ROW_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType(), True) for c in LABELLED_ROW_COLUMNS]
+    + [T.StructField(c, T.StringType(), True) for c in ("UniqueCarrier", "Origin", "Dest")]
+    + [T.StructField(ROW_KEY, T.LongType(), True)]
 )
 
-# Cleaned rows as each batch writes them: the model columns but the carrier
-# index, then the carrier code and the hidden row key.
-CLEAN_ROW_SCHEMA = T.StructType(
-    [T.StructField(c, T.DoubleType(), True) for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"]
-    + [T.StructField("UniqueCarrier", T.StringType(), True), T.StructField(ROW_KEY, T.LongType(), True)]
-)
 
+def labelled_rows(lines: DataFrame) -> DataFrame:
+    """Typed, labelled lines with scheduled times: the expensive, per-file part of cleaning."""
+    timed = schedule_features(with_row_key(drop_null_label(lines.select(*typed_flight_expressions()))))
+    return timed.select(*LABELLED_ROW_COLUMNS, "UniqueCarrier", "Origin", "Dest", ROW_KEY)
 
-def _clean_batches(airports_raw: DataFrame, output: str):
-    airports = project_airports(airports_raw)
 
+def _store_batches(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.select("src_file", "src_line", *typed_flight_expressions())
-        labelled = drop_null_label(typed).persist()
-        try:
-            counts = carrier_index(labelled).select("UniqueCarrier", "lines")
-            counts.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "carrier_lines"), batch_id))
-            timed = schedule_features(with_row_key(labelled))
-            joined = join_both_airports(timed, airports)
-            rows = drop_incomplete_rows(
-                joined.select(*[c for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"], "UniqueCarrier", ROW_KEY),
-                [c for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"],
-            )
-            rows.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "rows"), batch_id))
-        finally:
-            labelled.unpersist()
+        labelled_rows(batch).write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "labelled"), batch_id))
 
     return write
 
@@ -121,35 +111,35 @@ def _clean_batches(airports_raw: DataFrame, output: str):
 def run_clean_stream(
     spark: SparkSession,
     landing_path: str,
-    airports_raw: DataFrame,
     paths: StreamPaths,
     until_caught_up: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Clean each micro-batch of newly landed lines into the clean-table folders."""
+    """Parse each micro-batch of newly landed lines once and store its labelled rows."""
     lines = read_landed_stream(spark, landing_path, max_files_per_trigger)
-    return start_batches(lines, _clean_batches(airports_raw, paths.output), paths, "append", until_caught_up)
+    return start_batches(lines, _store_batches(paths.output), paths, "append", until_caught_up)
 
 
-def current_clean_table(spark: SparkSession, output: str, keep_key: bool = False) -> DataFrame:
-    """The clean table over every file processed so far, with the carrier index attached."""
-    counts = read_batches(spark, os.path.join(output, "carrier_lines"), CARRIER_COUNT_SCHEMA)
-    totals = counts.groupBy("UniqueCarrier").agg(F.sum("lines").alias("lines"))
-    from pyspark.sql import Window
+def current_clean_table(spark: SparkSession, output: str, airports_raw: DataFrame, keep_key: bool = False) -> DataFrame:
+    """The clean table over every file processed so far.
 
-    order = Window.orderBy(F.col("lines").desc(), F.col("UniqueCarrier").asc())
-    index = totals.withColumn("UniqueCarrierInt", (F.row_number().over(order) - 1).cast("double"))
-    rows = read_batches(spark, os.path.join(output, "rows"), CLEAN_ROW_SCHEMA).drop("batch_id")
-    indexed = apply_carrier_index(rows, index).where(F.col("UniqueCarrierInt").isNotNull())
-    return indexed.select(*CLEAN_COLUMNS, *([ROW_KEY] if keep_key else []))
+    Carriers are ranked over all stored labelled lines (before any join, as
+    in the batch table); the airport joins and the final null drop then run
+    on the stored numeric rows, so no file is parsed again.
+    """
+    stored = read_batches(spark, os.path.join(output, "labelled"), LABELLED_ROW_SCHEMA).drop("batch_id")
+    indexed = apply_carrier_index(stored, carrier_index(stored))
+    joined = join_both_airports(indexed, project_airports(airports_raw))
+    return drop_incomplete_rows(joined.select(*CLEAN_COLUMNS, ROW_KEY)).select(
+        *CLEAN_COLUMNS, *([ROW_KEY] if keep_key else [])
+    )
 
 
 def streaming_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean model table kept current by a restartable stream over the landed files."""
     paths = StreamPaths.fresh(spark, "clean-stream")
-    airports = airport_lines(spark, data_dir)
-    run_clean_stream(spark, table_path(data_dir, FLIGHTS), airports, paths).awaitTermination()
-    return current_clean_table(spark, paths.output)
+    run_clean_stream(spark, table_path(data_dir, FLIGHTS), paths).awaitTermination()
+    return current_clean_table(spark, paths.output, airport_lines(spark, data_dir))
 
 
 __all__ = [

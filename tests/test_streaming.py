@@ -93,10 +93,10 @@ def test_streaming_clean_table_equals_batch(spark, odd, scratch):
     airports = spark.read.parquet(os.path.join(odd, "airports.parquet"))
     paths = paths_in(scratch)
     land(staged[:1])
-    landing_streams.run_clean_stream(spark, folder, airports, paths).awaitTermination()
+    landing_streams.run_clean_stream(spark, folder, paths).awaitTermination()
     land(staged[1:])
-    landing_streams.run_clean_stream(spark, folder, airports, paths, max_files_per_trigger=1).awaitTermination()
-    current = landing_streams.current_clean_table(spark, paths.output)
+    landing_streams.run_clean_stream(spark, folder, paths, max_files_per_trigger=1).awaitTermination()
+    current = landing_streams.current_clean_table(spark, paths.output, airports)
     assert_same_rows(current, odd, reference_sql("clean_flight_table"))
 
 
