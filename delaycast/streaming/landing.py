@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from delaycast.operators.carriers import apply_carrier_index, carrier_index
-from delaycast.operators.cleaning import CLEAN_COLUMNS, LABEL, drop_incomplete_rows, drop_null_label
+from delaycast.operators.cleaning import CLEAN_COLUMNS, drop_incomplete_rows, drop_null_label
 from delaycast.operators.enrich import join_both_airports
 from delaycast.operators.schedule import schedule_features
 from delaycast.operators.typing import project_airports, typed_flight_expressions
@@ -87,7 +87,8 @@ def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Labelled lines as each micro-batch stores them: parsed, with scheduled
 # times, before any airport join, carrying the codes the joins and the
 # carrier index need and the hidden row key.
-LABELLED_ROW_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("UniqueCarrierInt", "OriginLat", "OriginLong", "DestLat", "DestLong")]
+JOINED_COLUMNS = ("UniqueCarrierInt", "OriginLat", "OriginLong", "DestLat", "DestLong")
+LABELLED_ROW_COLUMNS = [c for c in CLEAN_COLUMNS if c not in JOINED_COLUMNS]
 LABELLED_ROW_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType(), True) for c in LABELLED_ROW_COLUMNS]
     + [T.StructField(c, T.StringType(), True) for c in ("UniqueCarrier", "Origin", "Dest")]
@@ -143,7 +144,6 @@ def streaming_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "LABEL",
     "current_clean_table",
     "incremental_flight_ingest",
     "read_csv_landing_stream",

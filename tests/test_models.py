@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 
 from delaycast.operators.models import lasso, one_feature_lasso_path
 from delaycast.plans import jobs
