@@ -18,7 +18,14 @@ from pyspark.sql.window import Window
 from delaycast.operators.feed import report_features
 from delaycast.plans.tables import FEED, table_path
 from delaycast.sources.feed import FEED_COLUMNS, read_feed_stream
-from delaycast.streaming.runner import StreamPaths, batch_folder, read_batches, start_append, start_batches
+from delaycast.streaming.runner import (
+    StreamPaths,
+    batch_folder,
+    committed_batch_folders,
+    read_batches,
+    start_append,
+    start_batches,
+)
 
 
 def deduplicated_reports(reports: DataFrame) -> DataFrame:
@@ -93,17 +100,54 @@ def run_hourly_windows(spark: SparkSession, feed_path: str, paths: StreamPaths,
     )
 
 
-def current_hourly_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The latest row of every window: the one written by the highest batch id."""
-    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA)
+def _latest_per_window(changes: DataFrame) -> DataFrame:
     latest = Window.partitionBy(*WINDOW_KEY).orderBy(F.col("batch_id").desc())
     return (
         changes.withColumn("_r", F.row_number().over(latest))
         .where(F.col("_r") == 1)
-        .select("origin", "window_start", "departures", "avg_dep_delay", "max_dep_delay")
+        .select("origin", "window_start", "departures", "avg_dep_delay", "max_dep_delay", "batch_id")
     )
 
 
+def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str | None, int]:
+    """The newest committed snapshot folder and the last batch id it covers (-1 when none)."""
+    folders = committed_batch_folders(spark, os.path.join(output, "snapshots"))
+    if not folders:
+        return None, -1
+    newest = folders[-1]
+    return newest, int(os.path.basename(newest)[len("batch="):].split("-", 1)[0])
+
+
+def current_hourly_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The latest row of every window: the newest snapshot overlaid with later batches.
+
+    Each window's row is taken from the highest batch id that wrote it; a
+    snapshot counts as the last batch it covers.
+    """
+    snapshot, upto = _latest_snapshot(spark, output)
+    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA).where(F.col("batch_id") > upto)
+    if snapshot is not None:
+        base = spark.read.schema(WINDOW_SCHEMA).parquet(snapshot).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        changes = base.unionByName(changes)
+    return _latest_per_window(changes).drop("batch_id")
+
+
+def snapshot_hourly_windows(spark: SparkSession, output: str) -> str:
+    """Write the current windows as a new snapshot, so later reads skip the older batch folders.
+
+    Nothing is removed: older change and snapshot folders stay as they are
+    and are simply no longer read.
+    """
+    snapshot, upto = _latest_snapshot(spark, output)
+    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA).where(F.col("batch_id") > upto)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return snapshot
+    folder = batch_folder(os.path.join(output, "snapshots"), int(last))
+    current_hourly_windows(spark, output).write.mode("errorifexists").parquet(folder)
+    return _latest_snapshot(spark, output)[0]
+
+
 def hourly_departure_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and delay per origin and hour of take-off, from a restartable stream."""
     paths = StreamPaths.fresh(spark, "hourly-windows")

@@ -185,3 +185,19 @@ def test_drift_by_month_pools_to_overall_bias(spark, tiny, scratch):
     n = sum(r.reports for r in per_month)
     assert n == overall.n and all(1 <= r.month <= 12 for r in per_month)
     assert abs(sum(r.mean_error * r.reports for r in per_month) / n - overall.bias) < 1e-9
+
+
+def test_hourly_window_snapshot_keeps_the_result(spark, odd, scratch, feed_landing):
+    folder, staged = feed_landing
+    paths = paths_in(scratch)
+    land(staged[:2])
+    feed_streams.run_hourly_windows(spark, folder, paths).awaitTermination()
+    first = feed_streams.snapshot_hourly_windows(spark, paths.output)
+    assert first is not None
+    land(staged[2:])
+    feed_streams.run_hourly_windows(spark, folder, paths).awaitTermination()
+    assert_same_rows(feed_streams.current_hourly_windows(spark, paths.output), odd, reference_sql("hourly_departures"))
+    second = feed_streams.snapshot_hourly_windows(spark, paths.output)
+    assert second != first
+    assert_same_rows(feed_streams.current_hourly_windows(spark, paths.output), odd, reference_sql("hourly_departures"))
+    assert feed_streams.snapshot_hourly_windows(spark, paths.output) == second
