@@ -61,3 +61,22 @@ def taxi_out_by_origin(flights: DataFrame) -> DataFrame:
         F.avg("_taxi").alias("avg_taxi_out"),
         F.max("_taxi").alias("max_taxi_out"),
     )
+
+
+def route_delay_profile(clean: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Per carrier, origin and destination: flights, mean, median and 90th-percentile arrival delay.
+
+    Quantiles come from per-task sketches merged per route (within
+    ``rank_error`` of the true rank), so the busiest route is summarised
+    without gathering its flights in one place.
+    """
+    accuracy = max(1, int(round(1.0 / rank_error)))
+    q = F.percentile_approx("ArrDelay", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
+    return (
+        clean.groupBy("UniqueCarrier", "Origin", "Dest")
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("mean_arr_delay"), q.alias("_q"))
+        .select(
+            "UniqueCarrier", "Origin", "Dest", "flights", "mean_arr_delay",
+            F.col("_q")[0].alias("median_arr_delay"), F.col("_q")[1].alias("p90_arr_delay"),
+        )
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators import encoding, feed, models, profiles, quality, sketches, split
 from delaycast.operators.carriers import carrier_index
-from delaycast.operators.cleaning import CLEAN_COLUMNS, LABEL, drop_null_label, missing_counts
+from delaycast.operators.cleaning import CLEAN_COLUMNS, LABEL, drop_incomplete_rows, drop_null_label, missing_counts
 from delaycast.operators.enrich import join_dest_airport, join_origin_airport
 from delaycast.operators.schedule import add_scheduled_seconds, cast_numeric, rebase_epoch
 from delaycast.operators.scoring import rmse_table, rmse_value
@@ -371,3 +371,11 @@ def model_error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("UniqueCarrierInt").agg(
         F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("rows")
     )
+
+
+def carrier_route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay summary per carrier and route over the clean flights."""
+    # The clean rows with their codes still attached: the same rows the clean
+    # table keeps, before the codes are dropped.
+    clean_with_codes = drop_incomplete_rows(prepared_flights(spark, data_dir).joined)
+    return profiles.route_delay_profile(clean_with_codes)

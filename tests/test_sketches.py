@@ -37,3 +37,24 @@ def test_aircraft_per_carrier_within_five_percent(spark, small):
     for carrier, n in exact.items():
         allowed = 2 if n < 40 else 0.05 * n
         assert abs(est[carrier] - n) <= allowed
+
+
+def test_route_profile_counts_and_quantiles(spark, tiny):
+    from delaycast.operators.cleaning import drop_incomplete_rows
+
+    clean = drop_incomplete_rows(jobs.prepared_flights(spark, tiny).joined)
+    rows = clean.select("UniqueCarrier", "Origin", "Dest", "ArrDelay").collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r.UniqueCarrier, r.Origin, r.Dest), []).append(r.ArrDelay)
+    got = {(r.UniqueCarrier, r.Origin, r.Dest): r for r in jobs.carrier_route_delay_profile(spark, tiny).collect()}
+    assert set(got) == set(groups)
+    assert sum(r.flights for r in got.values()) == jobs.clean_flight_table(spark, tiny).count()
+    for key, values in groups.items():
+        r = got[key]
+        v = np.array(values)
+        assert r.flights == len(v) and abs(r.mean_arr_delay - v.mean()) < 1e-9
+        for q, est in ((0.5, r.median_arr_delay), (0.9, r.p90_arr_delay)):
+            assert est in set(values)
+            assert (v <= est).sum() >= (q - 0.01) * len(v)
+            assert (v < est).sum() <= (q + 0.01) * len(v)
