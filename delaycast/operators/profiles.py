@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.parsing import decimal_or_null, integer_or_null
+from delaycast.functions.parsing import clock_minutes, decimal_or_null, integer_or_null
 
 # Delay-cause fields of the on-time layout and their output names.
 DELAY_CAUSES = [
@@ -80,3 +80,24 @@ def route_delay_profile(clean: DataFrame, rank_error: float = 0.001) -> DataFram
             F.col("_q")[0].alias("median_arr_delay"), F.col("_q")[1].alias("p90_arr_delay"),
         )
     )
+
+
+def departure_congestion(flights: DataFrame) -> DataFrame:
+    """Per origin and scheduled departure hour: lines, mean taxi-out and mean departure delay.
+
+    The hour is the scheduled clock's hour of day (a 2400 departure is hour 0
+    of the next day); lines without a valid clock or origin are left out.
+    Means skip lines whose value is not a number.
+    """
+    minutes = clock_minutes("CRSDepTime")
+    hourly = flights.select(
+        "Origin",
+        (F.pmod(F.floor(minutes / 60), F.lit(24))).cast("int").alias("dep_hour"),
+        decimal_or_null("TaxiOut").alias("_taxi"),
+        decimal_or_null("DepDelay").alias("_dep"),
+    ).where(F.col("Origin").isNotNull() & F.col("dep_hour").isNotNull())
+    return hourly.groupBy("Origin", "dep_hour").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("_taxi").alias("avg_taxi_out"),
+        F.avg("_dep").alias("avg_dep_delay"),
+    )

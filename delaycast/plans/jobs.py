@@ -379,3 +379,8 @@ def carrier_route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame
     # table keeps, before the codes are dropped.
     clean_with_codes = drop_incomplete_rows(prepared_flights(spark, data_dir).joined)
     return profiles.route_delay_profile(clean_with_codes)
+
+
+def hub_departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per origin and scheduled hour against mean taxi-out and departure delay."""
+    return profiles.departure_congestion(flight_lines(spark, data_dir))

@@ -47,6 +47,7 @@ JOBS_WITH_SQL = [
     (landing_streams.streaming_clean_flights, "clean_flight_table"),
     (jobs.delay_cause_breakdown, "delay_causes_by_carrier_month"),
     (jobs.taxi_out_by_origin, "taxi_out_by_origin"),
+    (jobs.hub_departure_congestion, "departures_by_origin_hour"),
 ]
 
 
