@@ -101,3 +101,26 @@ def departure_congestion(flights: DataFrame) -> DataFrame:
         F.avg("_taxi").alias("avg_taxi_out"),
         F.avg("_dep").alias("avg_dep_delay"),
     )
+
+
+def cancellation_profile(flights: DataFrame) -> DataFrame:
+    """Cancelled lines per carrier, flight month and cancellation code.
+
+    A line is cancelled when its flag is '1'; its code is kept as delivered
+    (null when missing).  Lines without a carrier or an integer year and month
+    are left out.
+    """
+    cancelled = flights.select(
+        "UniqueCarrier",
+        integer_or_null("Year", "int").alias("year"),
+        integer_or_null("Month", "int").alias("month"),
+        F.col("CancellationCode").alias("cancellation_code"),
+    ).where(
+        (F.col("Cancelled") == "1")
+        & F.col("UniqueCarrier").isNotNull()
+        & F.col("year").isNotNull()
+        & F.col("month").isNotNull()
+    )
+    return cancelled.groupBy("UniqueCarrier", "year", "month", "cancellation_code").agg(
+        F.count(F.lit(1)).alias("cancelled")
+    )

@@ -384,3 +384,8 @@ def carrier_route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def hub_departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per origin and scheduled hour against mean taxi-out and departure delay."""
     return profiles.departure_congestion(flight_lines(spark, data_dir))
+
+
+def cancellation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled lines per carrier, flight month and cancellation code."""
+    return profiles.cancellation_profile(flight_lines(spark, data_dir))

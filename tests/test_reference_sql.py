@@ -48,6 +48,7 @@ JOBS_WITH_SQL = [
     (jobs.delay_cause_breakdown, "delay_causes_by_carrier_month"),
     (jobs.taxi_out_by_origin, "taxi_out_by_origin"),
     (jobs.hub_departure_congestion, "departures_by_origin_hour"),
+    (jobs.cancellation_profile, "cancellations_by_carrier_month_code"),
 ]
 
 
