@@ -11,9 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe, decontamination, html_text, quality_rules, simhash
+from delaycast.llm import bpe, decontamination, html_text, line_quality, private_data, quality_rules, simhash, warc
+from delaycast.storage import new_job_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+# Line-model score from which on a document counts as good.
+LEAST_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +39,52 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a web archive written from the table gives it back."""
+    path = new_job_dir(spark, "warc")
+    warc.write_warc(_table(spark, data_dir, "pages"), path)
+    records = warc.read_warc(spark, path)
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, r"^<urn:page:(.*)>$", 1).try_cast("long")
+
+    stored = F.col("record_type") == "response"
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("http_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, warc.base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the exact formats, their digest, and all spans."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = private_data.fit_span_model(documents)
+    found = documents.select("doc_id", private_data.spans_column(spark, F.col("text"), model).alias("spans"))
+    exact = F.filter("spans", lambda span: span["exact"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, private_data.KINDS), _sha256(listed(exact)).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document from a model that never sees a fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = line_quality.fit_line_model(documents, _table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", "text").select(
+        "doc_id", held_out.alias("held_out"), line_quality.quality_column(spark, F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))
+
+
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
