@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaycast.llm.rolling import POWERS, mixed, prefix_sums
 from delaycast.llm.text_arrays import text_slices
 from delaycast.storage import materialize
 
@@ -33,36 +34,9 @@ _SPACE = 32
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else _SPACE for b in range(256)
 )
-_BASE = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xD6E8FEB86659FD93)
 _SIEVE_BITS = 18
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = 1 << (n - 1).bit_length()
-            factors = np.full((2, size), [[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
-            factors[:, 0] = 1
-            self.up, self.down = np.multiply.accumulate(factors, axis=1)
-        return self.up[:n], self.down[:n]
-
-
-_POWERS = _Powers()
-
-
-def _running(values: np.ndarray) -> np.ndarray:
-    """Prefix sums of the values, each weighted by its position's power of the base."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _POWERS.upto(len(values))[0], out=total[1:])
-    return total
-
-
 class Words:
     """The words of several texts: folded bytes, word bounds, text of each word, hash sums."""
 
@@ -76,16 +50,16 @@ class Words:
         self.starts = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
         self.ends = np.flatnonzero(inside[:-1] & (~inside[1:] | border))
         self.text = np.searchsorted(offsets, self.starts, "right") - 1
-        sums = _running(letters.astype(np.uint64) + np.uint64(1))
-        hashes = (sums[self.ends] - sums[self.starts]) * _POWERS.upto(len(letters) + 1)[1][self.starts]
-        self.sums = _running((hashes ^ (hashes >> np.uint64(31))) * _MIX)
+        sums = prefix_sums(letters.astype(np.uint64) + np.uint64(1))
+        hashes = (sums[self.ends] - sums[self.starts]) * POWERS.upto(len(letters) + 1)[1][self.starts]
+        self.sums = prefix_sums(mixed(hashes, 1))
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all windows of ``length`` words within one text."""
         count = len(self.starts) - length + 1
         if count <= 0:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
-        hashes = (self.sums[length:] - self.sums[:count]) * _POWERS.upto(count)[1]
+        hashes = (self.sums[length:] - self.sums[:count]) * POWERS.upto(count)[1]
         first = np.flatnonzero(self.text[length - 1 :] == self.text[:count])
         return first, hashes[first]
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe, decontamination, html_text, line_quality, private_data, quality_rules, simhash, warc
+from delaycast.llm import bpe, decontamination, html_text, line_quality, private_data, quality_rules, repeated_text, simhash, warc
 from delaycast.storage import new_job_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -39,6 +39,12 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when long strings that occur earlier are removed."""
+    kept = repeated_text.without_repeats(_table(spark, data_dir, "documents"))
+    return kept.withColumn("kept_sha256", _sha256(F.col("kept"))).drop("kept")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as a web archive written from the table gives it back."""
     path = new_job_dir(spark, "warc")
