@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from delaycast.llm.rolling import POWERS, mixed, prefix_sums
 from delaycast.llm.text_arrays import text_slices
-from delaycast.storage import materialize
+from delaycast.storage import materialize, small_side
 
 LENGTH = 100
 # Different stretches of one anchor that are sorted in one task.
@@ -41,8 +41,10 @@ MOST_STRETCHES = 20_000
 _GRAM = 16
 _POSITION_BITS = 28
 _NO_ID = -(1 << 63)
+# Texts whose list of stretches may be sent to all tasks instead of moving the texts.
+_SENT_TEXTS = 500_000
 # Stretch text sorted at once.
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 18
 
 # ``doc`` is the text's id; ``place`` packs start, text key and number of strings.
 _STRETCH = "anchor long, content long, doc long, place long, settled boolean"
@@ -62,6 +64,10 @@ def _start(place):
     return place >> (_KEY_BITS + _COUNT_BITS)
 
 
+def _key(place):
+    return (place >> _COUNT_BITS) & ((1 << _KEY_BITS) - 1)
+
+
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest value of each run of ``width`` values."""
     done = 1
@@ -114,14 +120,22 @@ def _later_copies(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, plac
 
 
 def _cut(length: int, single: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stretches of whole texts, or with ``single`` the strings of stretches that were cut before."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc"].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
+            places = batch["place"].to_numpy() if single else None
             found = []
-            for first, offsets, data in text_slices(batch["text"]):
-                keys = np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets, offsets[1:])]) & ((1 << _KEY_BITS) - 1)
+            for first, offsets, data in text_slices(batch["content" if single else "text"]):
                 row, start, counts, anchors, contents = _stretches(data, offsets, length, single)
-                found.append((anchors, contents, ids[first + row], _packed(start - offsets[row], keys[row], counts)))
+                start = start - offsets[row]
+                if single:
+                    start, keys = start + _start(places[first + row]), _key(places[first + row])
+                else:
+                    checksums = [zlib.crc32(data[a:b]) for a, b in zip(offsets, offsets[1:])]
+                    keys = (np.array(checksums) & ((1 << _KEY_BITS) - 1))[row]
+                found.append((anchors, contents, ids[first + row], _packed(start, keys, counts)))
             if not found:
                 continue
             anchor, content, doc, place = map(np.concatenate, zip(*found))
@@ -167,26 +181,39 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settled(texts: DataFrame, length: int, single: bool = False) -> DataFrame:
-    stretches = texts.select("doc", "text").mapInArrow(_cut(length, single), _STRETCH)
+    columns = ("doc", "place", "content") if single else ("doc", "text")
+    stretches = texts.select(*columns).mapInArrow(_cut(length, single), _STRETCH)
     compared = stretches.repartition("anchor").mapInArrow(_compare, "anchor long, doc long, place long, variants long")
     return materialize(compared, "stretches")
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in sorted order; the last symbol must be unique and the smallest."""
-    padded = np.append(symbols, np.zeros(3, symbols.dtype)).astype(np.uint64)
-    n = len(symbols)
-    key = padded[:n] << np.uint64(48) | padded[1 : n + 1] << np.uint64(32) | padded[2 : n + 2] << np.uint64(16) | padded[3 : n + 3]
-    known = 4
-    rank = np.unique(key, return_inverse=True)[1]
-    while rank.max() < n - 1:
-        after = np.zeros(n, np.int64)
-        after[: max(n - known, 0)] = rank[known:] + 1
-        rank = np.unique(rank.astype(np.int64) << 32 | after, return_inverse=True)[1]
+    """Starts of all suffixes in sorted order, for symbols below 512.
+
+    The last symbol must be unique and the smallest.  Suffixes are sorted by their
+    first seven symbols; those still equal by what is known of the rest, which
+    doubles each time.
+    """
+    n, known = len(symbols), 7
+    padded = np.append(symbols, np.zeros(known, symbols.dtype)).astype(np.int64)
+    key = padded[:n]
+    for i in range(1, known):
+        key = key << 9 | padded[i : n + i]
+    order = np.argsort(key)
+    key = key[order]
+    rank, places = np.empty(n, np.int64), np.arange(n)
+    while True:
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[places]] = places[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        equal = ~(new & np.append(new[1:], True))
+        places = places[equal]
+        if not len(places):
+            return order
+        suffixes = order[places]
+        key = rank[suffixes] << 32 | rank[suffixes + known]
+        sort = np.argsort(key)
+        order[places], key = suffixes[sort], key[sort]
         known *= 2
-    order = np.empty(n, np.int64)
-    order[rank] = np.arange(n)
-    return order
 
 
 def parted_below(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -204,6 +231,7 @@ def parted_below(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     first = transform[by_symbol]
     parted = np.append(True, first[1:] != first[:-1])
     open_places = np.flatnonzero(~parted)
+    before, upto = by_symbol[open_places - 1] + 1, by_symbol[open_places] + 1
     fresh = np.flatnonzero(parted)
     for _ in range(1, length):
         if not len(fresh) or not len(open_places):
@@ -211,10 +239,10 @@ def parted_below(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndar
         begun = np.zeros(n + 1, np.int32)
         begun[fresh + 1] = 1
         np.cumsum(begun, out=begun)
-        found = begun[by_symbol[open_places] + 1] > begun[by_symbol[open_places - 1] + 1]
+        found = begun[upto] > begun[before]
         fresh = open_places[found]
         parted[fresh] = True
-        open_places = open_places[~found]
+        open_places, before, upto = open_places[~found], before[~found], upto[~found]
     return parted
 
 
@@ -257,8 +285,7 @@ def _expand(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             if len(hits):
                 begins = np.flatnonzero(np.append(True, np.diff(hits) > 1))
                 counts = np.diff(begins, append=len(hits))
-                key = (place >> _COUNT_BITS) & ((1 << _KEY_BITS) - 1)
-                out_place.append(_packed(_start(place) + hits[begins], np.full(len(begins), key), counts))
+                out_place.append(_packed(_start(place) + hits[begins], np.full(len(begins), _key(place)), counts))
                 out_doc.append(np.full(len(begins), doc))
         empty = [np.empty(0, np.int64)]
         return pa.RecordBatch.from_arrays(
@@ -287,7 +314,7 @@ def _contents(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     wanted = stretches.select("doc", key.alias("key"), F.struct("anchor", "place").alias("stretch"))
     wanted = wanted.groupBy("doc", "key").agg(F.collect_set("stretch").alias("stretches"))
     joined = texts.dropDuplicates(["doc", "key"]) if texts.groupBy("doc", "key").count().where("count > 1").limit(1).count() else texts
-    joined = joined.join(wanted, ["doc", "key"]).select("doc", F.col("text").cast("binary").alias("text"), F.explode("stretches").alias("s"))
+    joined = joined.join(small_side(materialize(wanted, "wanted"), _SENT_TEXTS), ["doc", "key"]).select("doc", F.col("text").cast("binary").alias("text"), F.explode("stretches").alias("s"))
     start = F.shiftright("s.place", _KEY_BITS + _COUNT_BITS)
     size = F.col("s.place").bitwiseAND((1 << _COUNT_BITS) - 1) + (length - 1)
     return joined.select("s.anchor", "doc", "s.place", F.substring(F.col("text"), (start + 1).cast("int"), size.cast("int")).alias("content"))
@@ -340,8 +367,8 @@ def without_repeats(
     repeats = repeats.unionByName(expanded)
     common = compared.where(F.col("variants") > most_stretches)
     if common.limit(1).count():
-        texts_with = ordered.join(common.select("doc").distinct(), "doc", "left_semi")
-        repeats = repeats.unionByName(_settled(texts_with, length, single=True).where("variants = 0").select("doc", "place"))
+        strings = _settled(_contents(ordered, common, length), length, single=True)
+        repeats = repeats.unionByName(strings.where("variants = 0").select("doc", "place"))
     key = F.shiftright("place", _COUNT_BITS).bitwiseAND((1 << _KEY_BITS) - 1)
     removed = repeats.groupBy("doc", key.alias("key")).agg(F.collect_list("place").alias("removed"))
     found = ordered.join(removed, ["doc", "key"], "left").select(row_id, _without(length)(F.col("text"), F.col("removed")).alias("r"))

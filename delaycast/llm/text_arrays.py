@@ -20,9 +20,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     """Cut ``texts`` into runs of whole rows of about ``limit`` bytes.
 
     Yields the first row of the run, the byte offsets of its rows (one more
-    than rows, starting at 0) and their UTF-8 bytes.  Null counts as empty.
+    than rows, starting at 0) and their UTF-8 bytes.  Null counts as empty.  Binary values are taken as they are.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = memoryview(texts.buffers()[2] or b"")
     row = 0
