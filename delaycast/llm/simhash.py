@@ -18,7 +18,6 @@ distance, so a large group of copies never turns into all its pairs.
 
 from __future__ import annotations
 
-import uuid
 from itertools import repeat
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.llm.components import component_labels
-from delaycast.storage import materialize
+from delaycast.storage import materialize, small_side
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -144,15 +143,16 @@ def keep_first_of_groups(
     """The rows of ``texts`` with one text, that of the smallest id, left of each near-duplicate group.
 
     Of rows that repeat an id that stays, one is kept.  Rows without id cannot
-    name a group: they stay only where no text of their group has an id.
+    be told apart and stay.
     """
-    groups = materialize(near_duplicate_groups(texts, row_id, text, shingle_words, max_bits), "simhash-groups")
-    mark = f"copies_{uuid.uuid4().hex}"
-    first = groups.where(F.col(row_id) == F.col("component_id")).groupBy(row_id).agg(F.count("*").alias(mark))
-    repeated = groups.where(F.col(row_id) == F.col("component_id")).groupBy(row_id).count().where("count > 1").limit(1).count()
-    kept = texts.join(first, row_id)
-    if repeated:
-        kept = kept.where(F.col(mark) == 1).unionByName(kept.where(F.col(mark) > 1).dropDuplicates([row_id]))
-    unnamed = groups.where(F.col("component_id").isNull()).limit(1).count()
-    kept = kept.select(*texts.columns)
-    return kept.unionByName(texts.where(F.col(row_id).isNull())) if unnamed else kept
+    groups = near_duplicate_groups(texts, row_id, text, shingle_words, max_bits)
+    ids = groups.where(F.col(row_id).isNotNull()).groupBy(row_id)
+    ids = materialize(
+        ids.agg(F.max(F.col(row_id) == F.col("component_id")).alias("first"), F.count("*").alias("rows")), "simhash-ids"
+    )
+    kept = texts.join(small_side(ids.where("NOT first").select(row_id)), row_id, "left_anti")
+    repeated = small_side(ids.where("first AND rows > 1").select(row_id))
+    if repeated.limit(1).count():
+        once = kept.join(repeated, row_id, "left_semi").dropDuplicates([row_id])
+        kept = kept.join(repeated, row_id, "left_anti").unionByName(once)
+    return kept.select(*texts.columns)
