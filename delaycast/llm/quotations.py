@@ -25,7 +25,7 @@ def _level(depth: int) -> Column:
     """The lines of one quote level without their signs, lines that name a writer left out."""
     here = F.filter("lines", lambda line: line.rlike(rf"^(\s*>){{{depth}}}(?!\s*>)"))
     bare = F.transform(here, lambda line: F.regexp_replace(line, r"^(\s*>)+ ?", "")) if depth else here
-    return F.trim(F.array_join(F.filter(bare, lambda line: ~line.rlike(_ATTRIBUTION)), "\n"))
+    return F.btrim(F.array_join(F.filter(bare, lambda line: ~line.rlike(_ATTRIBUTION)), "\n"), F.lit(" \t\r\n"))
 
 
 def _hashed(*texts: Column) -> Column:
