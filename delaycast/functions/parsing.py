@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # A decimal number after trimming spaces: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.  Words such as
 # NA, NaN or Infinity and type suffixes such as 5d are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A base-10 integer after trimming spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A scheduled clock: one to four digits and nothing else (no trimming).
-CLOCK_PATTERN = r"^[0-9]{1,4}$"
+CLOCK_PATTERN = r"^[0-9]{1,4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from delaycast.storage import small_side
 
 def carrier_index(labelled: DataFrame, carrier_col: str = "UniqueCarrier") -> DataFrame:
     """Number the carriers of ``labelled`` 0..C-1 by line count, ties by code.
@@ -26,11 +26,8 @@ def carrier_index(labelled: DataFrame, carrier_col: str = "UniqueCarrier") -> Da
 def apply_carrier_index(df: DataFrame, index: DataFrame, carrier_col: str = "UniqueCarrier") -> DataFrame:
     """Add ``UniqueCarrierInt``; a carrier missing from the index gets null.
 
-    The index is an aggregate of the flight table itself, so counting it
-    first would cost a whole extra pass over the flights.  Its size is instead
-    checked by adaptive execution once the aggregate has run: below the
-    broadcast threshold the join becomes a broadcast join, above it a shuffle
-    join whose skewed carrier partitions adaptive execution splits.
+    ``index`` must be a written table: its rows are counted here and it is then
+    sent to every task, so the flights are never shuffled by carrier.
     """
-    dim = index.select(F.col(carrier_col).alias("_carrier"), "UniqueCarrierInt")
+    dim = small_side(index).select(F.col(carrier_col).alias("_carrier"), "UniqueCarrierInt")
     return df.join(dim, df[carrier_col] == dim["_carrier"], "left").drop("_carrier")

@@ -15,12 +15,6 @@ CLEAN_COLUMNS = [
     "Distance", "TaxiOut", "UniqueCarrierInt", "OriginLat", "OriginLong", "DestLat", "DestLong",
 ]
 
-# Identifiers, join keys and spent inputs that no model reads.
-UNUSED_COLUMNS = [
-    "DepTime", "Cancelled", "CancellationCode", "FlightNum", "TailNum", "UniqueCarrier", "Year",
-    "DayOfMonth", "Origin", "Dest",
-]
-
 
 def drop_null_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Remove rows whose label is null or NaN; no other column filters a row."""

@@ -8,6 +8,7 @@ All of it is MLlib feature transformers, fitted with one aggregation pass.
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,29 @@ def fit_one_hot(df: DataFrame, carriers: int) -> OneHotEncoderModel:
     7, December, the last carrier) is encoded as all zeros.
     """
     encoder = OneHotEncoder(inputCols=CATEGORY_COLUMNS, outputCols=DUMMY_COLUMNS, dropLast=True)
-    return encoder.fit(with_carrier_categories(df, carriers))
+    whole = {c: F.when((F.col(c) >= 0) & (F.col(c) == F.floor(c)), F.col(c)).otherwise(F.lit(0.0)) for c in CATEGORY_COLUMNS}
+    return encoder.fit(with_carrier_categories(df.select(*CATEGORY_COLUMNS).withColumns(whole), carriers))
+
+
+def with_known_categories(df: DataFrame, encoder: OneHotEncoderModel) -> DataFrame:
+    """Give category values without a slot the encoder's last value, whose dummies are all zero.  Null stays null."""
+    known = {}
+    for col, size in zip(encoder.getInputCols(), encoder.categorySizes):
+        c = F.col(col)
+        known[col] = F.when((c >= 0) & (c < size) & (c == F.floor(c)), c).when(
+            c.isNotNull(), F.lit(float(size - 1))
+        )
+    return df.withColumns(known)
+
+
+def one_hot(df: DataFrame, encoder: OneHotEncoderModel, stages: Transformer | None = None) -> DataFrame:
+    """Add the dummy vectors, or all that ``stages``, which begin with the encoder, add.
+
+    A value that equals no slot has only zeros; category columns stay as given.
+    """
+    given = {f"given_{c}": F.col(c) for c in encoder.getInputCols()}
+    encoded = (stages or encoder).transform(with_known_categories(df.withColumns(given), encoder))
+    return encoded.withColumns({c: F.col(f"given_{c}") for c in encoder.getInputCols()}).drop(*given)
 
 
 def linear_assembler(output: str = "features") -> VectorAssembler:

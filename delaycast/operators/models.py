@@ -120,7 +120,7 @@ def one_feature_lasso_path(df: DataFrame, x: str, y: str, reg_grid: tuple[float,
     With standardised penalty ``lambda * s * |w|`` the optimum is
     ``w = sign(c) * max(|c| / s - lambda, 0) / s`` and ``b = mean(y) - w * mean(x)``,
     with ``c`` the population covariance and ``s`` the population standard
-    deviation of ``x``.  One aggregation pass serves every value.
+    deviation of ``x``; a constant ``x`` has slope 0.  One aggregation pass serves every value.
     """
     stats = df.where(F.col(x).isNotNull() & ~F.isnan(x)).agg(
         F.covar_pop(x, y).alias("c"),
@@ -130,7 +130,8 @@ def one_feature_lasso_path(df: DataFrame, x: str, y: str, reg_grid: tuple[float,
         F.count(F.lit(1)).alias("rows"),
     )
     grid = F.explode(F.array(*[F.lit(float(r)) for r in reg_grid])).alias("reg_param")
-    slope = F.signum("c") * F.greatest(F.abs("c") / F.col("s") - F.col("reg_param"), F.lit(0.0)) / F.col("s")
+    fitted = F.signum("c") * F.greatest(F.abs("c") / F.col("s") - F.col("reg_param"), F.lit(0.0)) / F.col("s")
+    slope = F.when(F.col("s") > 0, fitted).otherwise(F.lit(0.0))
     return (
         stats.select(grid, "c", "s", "mx", "my", "rows")
         .withColumn("slope", slope)

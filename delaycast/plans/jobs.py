@@ -147,7 +147,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepared_flights(spark, data_dir)
     clean = prep.clean_columns()
     encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
-    return encoding.dummies_as_arrays(encoder.transform(clean))
+    return encoding.dummies_as_arrays(encoding.one_hot(clean, encoder))
 
 
 def linear_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def linear_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepared_flights(spark, data_dir)
     clean = prep.clean_columns()
     encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
-    return encoding.features_as_array(encoding.linear_assembler().transform(encoder.transform(clean)), LABEL)
+    return encoding.features_as_array(encoding.linear_assembler().transform(encoding.one_hot(clean, encoder)), LABEL)
 
 
 def tree_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def lasso_regression(spark: SparkSession, data_dir: str, reg_param: float = 0.1)
     clean = spread(prep.clean_columns(), prep.typed).persist()
     try:
         encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
-        rows = encoding.linear_assembler().transform(encoder.transform(clean)).select(LABEL, "features")
+        rows = encoding.linear_assembler().transform(encoding.one_hot(clean, encoder)).select(LABEL, "features")
         model = models.lasso(LABEL, reg_param=reg_param).fit(rows)
     finally:
         clean.unpersist()
@@ -305,6 +305,11 @@ def late_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_lines(flight_lines(spark, data_dir))
 
 
+def diverted_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diverted flights with their scheduled route, departure delay and whether they carry a label."""
+    return quality.diverted_lines(flight_lines(spark, data_dir))
+
+
 def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights whose natural key occurs with differing contents."""
     return quality.natural_key_conflicts(flight_lines(spark, data_dir))

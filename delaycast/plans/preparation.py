@@ -23,6 +23,7 @@ from delaycast.operators.cleaning import LABEL, drop_incomplete_rows, drop_null_
 from delaycast.operators.enrich import join_both_airports
 from delaycast.operators.schedule import schedule_features
 from delaycast.operators.typing import project_airports, type_flight_lines
+from delaycast.storage import materialize
 
 # Hidden row key: a hash of the flight behind the row (date, carrier, flight
 # number, origin, scheduled departure, as delivered).  It drives the
@@ -63,11 +64,11 @@ def prepare_flights(
     """Build every stage from raw flight lines and the raw airport lookup.
 
     ``carriers`` is a carrier index already computed (and written) from the
-    same lines; without it the index is part of the plan.
+    same lines; without it the index is computed and written first.
     """
     typed = type_flight_lines(raw_flights)
     labelled = drop_null_label(typed, label)
-    carriers = carriers if carriers is not None else carrier_index(labelled)
+    carriers = carriers if carriers is not None else materialize(carrier_index(labelled), "carrier-index")
     airports = project_airports(raw_airports)
     timed = schedule_features(with_row_key(labelled))
     indexed = apply_carrier_index(timed, carriers)

@@ -41,7 +41,8 @@ def read_flight_csv(spark: SparkSession, path: str | list[str], with_source: boo
 
     The header of each file is checked against the fixed layout: a file whose
     column names or order differ makes the read fail instead of silently
-    shifting values into the wrong columns.  With ``with_source`` the file path
+    shifting values into the wrong columns.  Columns are not pruned while
+    reading, because a pruned column's name would go unchecked.  With ``with_source`` the file path
     is kept as ``src_file``; CSV reading carries no line numbers, so
     ``src_line`` is null for lines read this way.
     """
@@ -49,6 +50,7 @@ def read_flight_csv(spark: SparkSession, path: str | list[str], with_source: boo
         spark.read.schema(ONTIME_TEXT_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

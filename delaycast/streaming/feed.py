@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from delaycast.operators.encoding import with_known_categories
 from delaycast.operators.feed import report_features
 from delaycast.plans.tables import FEED, table_path
 from delaycast.sources.feed import FEED_COLUMNS, read_feed_stream
@@ -158,19 +159,15 @@ def hourly_departure_delay_windows(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- live scoring
 
 
-def scorable(features: DataFrame, encoder) -> DataFrame:
-    """Keep reports whose weekday, month and carrier fall inside the encoder's categories."""
-    cond = F.lit(True)
-    for col, size in zip(encoder.getInputCols(), encoder.categorySizes):
-        c = F.col(col)
-        cond = cond & (c >= 0) & (c < size) & (c == F.floor(c))
-    return features.where(cond)
-
-
 def scored_reports(reports: DataFrame, saved) -> DataFrame:
-    """``event_id`` and the tuned linear model's predicted arrival delay of each distinct report."""
+    """``event_id`` and the tuned linear model's predicted arrival delay of each distinct report.
+
+    A month or weekday that the model was not trained on has no slot of its own
+    and is scored from the other features.
+    """
     features = report_features(deduplicated_reports(reports), saved.carriers, saved.airports)
-    return saved.pipeline.transform(scorable(features, saved.encoder)).select(
+    features = features.dropna(subset=saved.encoder.getInputCols())
+    return saved.pipeline.transform(with_known_categories(features, saved.encoder)).select(
         "event_id", F.col("prediction").cast("double")
     )
 
@@ -204,6 +201,16 @@ def departure_feed_delay_scoring(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- judging live predictions
 
 
+def error_per_report(predicted: DataFrame, *keep: str) -> DataFrame:
+    """Mean error and squared error of each report's predictions.
+
+    A report at an airport that the lookup lists twice has two predictions; it
+    still counts once.
+    """
+    err = F.col("prediction") - F.col("arr_delay")
+    return predicted.groupBy("event_id", *keep).agg(F.avg(err).alias("error"), F.avg(err * err).alias("squared_error"))
+
+
 def prediction_error_by_hour(scored: DataFrame, outcomes: DataFrame, reports: DataFrame) -> DataFrame:
     """RMSE of live predictions per origin and UTC hour, over reports whose arrival delay is known.
 
@@ -214,11 +221,11 @@ def prediction_error_by_hour(scored: DataFrame, outcomes: DataFrame, reports: Da
     utc_hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
     hours = reports.select("event_id", utc_hour.alias("hour")).dropDuplicates(["event_id"])
     known = outcomes.where(F.col("arr_delay").isNotNull()).select("event_id", "origin", "arr_delay")
-    err = F.col("prediction") - F.col("arr_delay")
+    errors = error_per_report(scored.join(known, "event_id"), "origin")
     return (
-        scored.join(known, "event_id").join(hours, "event_id")
+        errors.join(hours, "event_id")
         .groupBy("origin", "hour")
-        .agg(F.count(F.lit(1)).alias("reports"), F.sqrt(F.avg(err * err)).alias("rmse"))
+        .agg(F.count(F.lit(1)).alias("reports"), F.sqrt(F.avg("squared_error")).alias("rmse"))
     )
 
 
@@ -242,14 +249,13 @@ def prediction_drift_by_month(scored: DataFrame, outcomes: DataFrame, reports: D
         "event_id", F.year("flight_date").alias("year"), F.month("flight_date").alias("month")
     ).dropDuplicates(["event_id"])
     known = outcomes.where(F.col("arr_delay").isNotNull()).select("event_id", "arr_delay")
-    err = F.col("prediction") - F.col("arr_delay")
     return (
-        scored.join(known, "event_id").join(months, "event_id")
+        error_per_report(scored.join(known, "event_id")).join(months, "event_id")
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).alias("reports"),
-            F.avg(err).alias("mean_error"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.avg("error").alias("mean_error"),
+            F.sqrt(F.avg("squared_error")).alias("rmse"),
         )
     )
 

@@ -29,6 +29,7 @@ from delaycast.plans.preparation import ROW_KEY, with_row_key
 from delaycast.plans.tables import FLIGHTS, airport_lines, table_path
 from delaycast.sources.flights import LANDED_SCHEMA, ONTIME_COLUMNS, ONTIME_TEXT_SCHEMA
 from delaycast.sources.feed import FILES_PER_BATCH, read_parquet_stream
+from delaycast.storage import materialize
 from delaycast.streaming.runner import StreamPaths, batch_folder, read_batches, start_append, start_batches
 
 
@@ -43,6 +44,7 @@ def read_csv_landing_stream(spark: SparkSession, folder: str, max_files_per_trig
         spark.readStream.schema(ONTIME_TEXT_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
+        .option("columnPruning", False)
         .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     )
     df = reader.csv(folder)
@@ -129,7 +131,7 @@ def current_clean_table(spark: SparkSession, output: str, airports_raw: DataFram
     on the stored numeric rows, so no file is parsed again.
     """
     stored = read_batches(spark, os.path.join(output, "labelled"), LABELLED_ROW_SCHEMA).drop("batch_id")
-    indexed = apply_carrier_index(stored, carrier_index(stored))
+    indexed = apply_carrier_index(stored, materialize(carrier_index(stored), "carrier-index"))
     joined = join_both_airports(indexed, project_airports(airports_raw))
     return drop_incomplete_rows(joined.select(*CLEAN_COLUMNS, ROW_KEY)).select(
         *CLEAN_COLUMNS, *([ROW_KEY] if keep_key else [])

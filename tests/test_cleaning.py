@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators.carriers import carrier_index
 from delaycast.operators.cleaning import CLEAN_COLUMNS, drop_incomplete_rows, drop_null_label
-from delaycast.operators.encoding import dummies_as_arrays, fit_one_hot
+from delaycast.operators.encoding import dummies_as_arrays, fit_one_hot, one_hot
 from delaycast.operators.enrich import join_both_airports, join_origin_airport
 from delaycast.operators.scoring import rmse_table
 from delaycast.operators.typing import project_airports, type_flight_lines
@@ -92,6 +92,15 @@ def test_one_hot_widths_and_largest_value_all_zeros(spark):
             assert sum(vec) <= 1.0
 
 
+def test_values_without_a_slot_are_all_zeros(spark):
+    columns = "DayOfWeek double, Month double, UniqueCarrierInt double"
+    trained = spark.createDataFrame([(7.0, 6.0, 0.0), (4.5, 1.0, 1.0)], columns)
+    later = spark.createDataFrame([(4.5, 7.0, 0.0), (2.0, 6.0, 1.0)], columns)
+    got = {r.DayOfWeek: r for r in dummies_as_arrays(one_hot(later, fit_one_hot(trained, carriers=2))).collect()}
+    assert got[4.5].Month == 7.0 and sum(got[4.5].dummyMonth) == sum(got[4.5].dummyDayOfWeek) == 0
+    assert got[2.0].dummyDayOfWeek[2] == 1.0
+
+
 def test_single_clean_row_gives_null_spread(spark):
     df = spark.createDataFrame([(5.0,)], "ArrDelay double")
     assert df.agg(F.stddev_samp("ArrDelay")).first()[0] is None

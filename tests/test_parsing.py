@@ -106,3 +106,8 @@ def test_clock_conversion_is_monotonic(spark, clocks):
     minutes = [r[0] for r in df.select(clock_minutes("c")).collect()]
     assert minutes == sorted(minutes)
     assert all(m == (c // 100) * 60 + c % 100 for c, m in zip(valid, minutes))
+
+
+def test_a_clock_with_a_line_break_is_no_clock(spark):
+    row = spark.createDataFrame([("905\n",)], "c string").select(clock_minutes("c").alias("m")).first()
+    assert row.m is None

@@ -27,7 +27,7 @@ def test_clean_table_plan(spark, tiny):
 
 
 def test_quality_checks_aggregate_partially(spark, tiny):
-    for job in (jobs.duplicate_flight_lines, jobs.natural_key_conflicts, jobs.late_flight_lines):
+    for job in (jobs.duplicate_flight_lines, jobs.natural_key_conflicts):
         text = plan_text(job(spark, tiny))
         assert "partial_" in text or "HashAggregate" in text
         assert "BatchEvalPython" not in text

@@ -38,6 +38,7 @@ JOBS_WITH_SQL = [
     (jobs.duplicate_flight_lines, "repeated_flight_lines"),
     (jobs.distinct_flight_lines, "distinct_flight_lines"),
     (jobs.late_flight_lines, "late_flight_lines"),
+    (jobs.diverted_flight_lines, "diverted_flight_lines"),
     (jobs.natural_key_conflicts, "natural_key_versions"),
     (jobs.merge_redelivered_flights, "latest_line_per_natural_key"),
     (jobs.departure_feed_outcome_join, "report_outcomes"),

@@ -49,6 +49,22 @@ def test_header_in_other_order_fails(spark, tiny, scratch):
         read_flight_csv(spark, os.path.join(scratch, "*.csv")).collect()
 
 
+@pytest.mark.parametrize("change", ["renamed", "swapped", "extra"])
+def test_header_of_a_column_that_is_not_used_is_checked(spark, tiny, scratch, change):
+    rows = sample_rows(spark, tiny, 10)
+    at, other = ONTIME_COLUMNS.index("AirTime"), ONTIME_COLUMNS.index("TaxiIn")
+    header = ONTIME_COLUMNS[:]
+    if change == "renamed":
+        header[at] = "FlyTime"
+    elif change == "swapped":
+        header[at], header[other] = header[other], header[at]
+    else:
+        header, rows = [*header, "More"], [(*r, "1") for r in rows]
+    write_csv(os.path.join(scratch, "a.csv"), header, rows)
+    with pytest.raises(Exception):
+        ingest_flight_files(spark, os.path.join(scratch, "*.csv"), os.path.join(scratch, "typed"))
+
+
 def test_airport_csv(spark, scratch):
     path = os.path.join(scratch, "airports.csv")
     # Made-up airports for the test.
