@@ -45,9 +45,15 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Token ids of every document, and whether decoding them gives its text back."""
     tokenizer = bpe.Tokenizer(spark, jobs.default_vocabulary())
     encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encoded.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    decoded = encoded.withColumn("lossless", tokenizer.decode(F.col("token_ids")) == F.col("text"))
-    return decoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "lossless")
+    encoded = encoded.withColumn("coded", tokenizer.round_trip(F.col("text")))
+    return encoded.select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.text") == F.col("text")).alias("lossless"),
+    )
 
 
 STAGES = [

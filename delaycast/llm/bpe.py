@@ -209,3 +209,15 @@ class Tokenizer:
             return pa.array((None if not p.is_valid else automaton.value.decode(p.as_py()) for p in packed), pa.string())
 
         return decoded.asNondeterministic()(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """Packed ``ids`` of a text and the ``text`` they decode to, by one worker that holds the tables once."""
+        automaton = self._automaton
+
+        @F.arrow_udf("struct<ids: binary, text: string>")
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = pa.array((automaton.value.encode(t.as_py() or "") for t in texts), pa.binary())
+            decoded = pa.array((automaton.value.decode(i.as_py()) for i in ids), pa.string())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+        return both_ways.asNondeterministic()(text)

@@ -99,13 +99,12 @@ def default_vocabulary() -> str:
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token count, digest of the token ids and digest of the decoded text of every document."""
     tokenizer = bpe.Tokenizer(spark, vocabulary or default_vocabulary())
-    encoded = _table(spark, data_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
-    return decoded.select(
+    encoded = _table(spark, data_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("coded"))
+    return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        _sha256(F.col("ids")).alias("ids_sha256"),
-        _sha256(F.col("decoded")).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        _sha256(F.col("coded.ids")).alias("ids_sha256"),
+        _sha256(F.col("coded.text")).alias("decoded_sha256"),
     )
 
 

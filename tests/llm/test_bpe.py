@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from delaycast.llm.bpe import TokenAutomaton
+from delaycast.llm.bpe import TokenAutomaton, Tokenizer
 from delaycast.llm.jobs import VOCABULARY_FILE
 
 
@@ -21,3 +22,14 @@ def test_tokens_and_round_trip():
         packed = automaton.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == ids
         assert automaton.decode(packed) == text
+
+
+def test_round_trip_column_equals_encoding_then_decoding(spark):
+    tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    texts = spark.createDataFrame([(None,), ("",), ("two  words\n",), ("two  words\n",), ("漢字🙂 " * 2000,)], "text string")
+    coded = texts.select("text", tokenizer.round_trip(F.col("text")).alias("coded"), tokenizer.encode(F.col("text")).alias("ids"))
+    rows = coded.select("text", "coded.*", "ids", tokenizer.decode(F.col("ids")).alias("decoded")).toDF("given", "packed", "text", "ids", "decoded").collect()
+    assert len(rows) == 5
+    for row in rows:
+        assert row.packed == row.ids
+        assert row.text == row.decoded == (row.given or "")
