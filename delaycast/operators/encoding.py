@@ -15,21 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from delaycast.operators.cleaning import CLEAN_COLUMNS, LABEL
+
 CATEGORY_COLUMNS = ["DayOfWeek", "Month", "UniqueCarrierInt"]
 DUMMY_COLUMNS = ["dummyDayOfWeek", "dummyMonth", "dummyUniqueCarrier"]
 
-# Continuous inputs of the linear model, in feature order.
-LINEAR_CONTINUOUS = [
-    "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "DepDelay", "Distance", "TaxiOut",
-    "OriginLat", "OriginLong", "DestLat", "DestLong",
-]
-LINEAR_INPUTS = LINEAR_CONTINUOUS + DUMMY_COLUMNS
 
-# Inputs of the tree models, in feature order: every clean column but the label.
-TREE_INPUTS = [
-    "Month", "DayOfWeek", "CRSDepTime", "CRSArrTime", "CRSElapsedTime", "DepDelay", "Distance",
-    "TaxiOut", "UniqueCarrierInt", "OriginLat", "OriginLong", "DestLat", "DestLong",
-]
+def tree_inputs(label: str = LABEL) -> list[str]:
+    """Inputs of the tree models, in feature order: every clean column but the label."""
+    return [c for c in CLEAN_COLUMNS if c != label]
+
+
+def linear_inputs(label: str = LABEL) -> list[str]:
+    """Inputs of the linear model, in feature order: continuous clean columns, then dummies, without the label."""
+    dummies = [dummy for c, dummy in zip(CATEGORY_COLUMNS, DUMMY_COLUMNS) if c != label]
+    return [c for c in tree_inputs(label) if c not in CATEGORY_COLUMNS] + dummies
+
 
 # Largest number of distinct values for a tree slot to be a category.
 MAX_CATEGORIES = 15
@@ -77,12 +78,12 @@ def one_hot(df: DataFrame, encoder: OneHotEncoderModel, stages: Transformer | No
     return encoded.withColumns({c: F.col(f"given_{c}") for c in encoder.getInputCols()}).drop(*given)
 
 
-def linear_assembler(output: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=LINEAR_INPUTS, outputCol=output)
+def linear_assembler(label: str = LABEL, output: str = "features") -> VectorAssembler:
+    return VectorAssembler(inputCols=linear_inputs(label), outputCol=output)
 
 
-def tree_assembler(output: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=TREE_INPUTS, outputCol=output)
+def tree_assembler(label: str = LABEL, output: str = "features") -> VectorAssembler:
+    return VectorAssembler(inputCols=tree_inputs(label), outputCol=output)
 
 
 def dummies_as_arrays(encoded: DataFrame) -> DataFrame:

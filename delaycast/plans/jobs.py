@@ -28,9 +28,9 @@ from delaycast.sources.flights import read_flight_lines
 from delaycast.storage import new_job_dir, spread
 
 
-def prepared_flights(spark: SparkSession, data_dir: str) -> FlightPreparation:
+def prepared_flights(spark: SparkSession, data_dir: str, label: str = LABEL) -> FlightPreparation:
     """Every preparation stage over the tables of ``data_dir``."""
-    return prepare_flights(flight_lines(spark, data_dir), airport_lines(spark, data_dir))
+    return prepare_flights(flight_lines(spark, data_dir), airport_lines(spark, data_dir), label)
 
 
 def ingest_flight_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -168,7 +168,7 @@ def index_categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tree feature slots are categories, and how their values are numbered."""
     prep = prepared_flights(spark, data_dir)
     assembled = encoding.tree_assembler().transform(spread(prep.clean_columns(), prep.typed))
-    return encoding.category_slots(spark, encoding.fit_category_indexer(assembled), encoding.TREE_INPUTS)
+    return encoding.category_slots(spark, encoding.fit_category_indexer(assembled), encoding.tree_inputs())
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +199,9 @@ def lasso_regression(spark: SparkSession, data_dir: str, reg_param: float = 0.1)
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
-def model_table_for(spark: SparkSession, data_dir: str) -> ModelTable:
+def model_table_for(spark: SparkSession, data_dir: str, label: str = LABEL) -> ModelTable:
     """The split model table over the tables of ``data_dir``, written once."""
-    return modeling.build_model_table(prepared_flights(spark, data_dir))
+    return modeling.build_model_table(prepared_flights(spark, data_dir, label), label=label)
 
 
 def cross_validate_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,40 +219,40 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.score_linear(tuned, table.test).select(*CLEAN_COLUMNS, "prediction")
 
 
-def tuned_lasso_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_lasso_delay_model(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Chosen regularisation and test RMSE of the cross-validated Lasso."""
-    table = model_table_for(spark, data_dir)
+    table = model_table_for(spark, data_dir, label)
     table.check_trainable()
     tuned = modeling.fit_tuned_lasso(table)
-    rmse = rmse_value(modeling.score_linear(tuned, table.test), LABEL)
+    rmse = rmse_value(modeling.score_linear(tuned, table.test), label)
     train, test = table.split_sizes()
     return spark.createDataFrame(
         [(tuned.reg_param, rmse, train, test)], "reg_param double, rmse double, train_rows bigint, test_rows bigint"
     )
 
 
-def random_forest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_delay_model(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Test RMSE of a random forest on the tree features, with the split sizes."""
-    table = model_table_for(spark, data_dir)
+    table = model_table_for(spark, data_dir, label)
     table.check_trainable()
     inputs = modeling.tree_rows(table)
     forest = modeling.fit_forest(table, inputs)
     return modeling.split_score(spark, modeling.tree_test_rmse(forest, table, inputs), table)
 
 
-def boosted_trees_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_delay_model(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
     """Test RMSE of gradient-boosted trees on the tree features, with the split sizes."""
-    table = model_table_for(spark, data_dir)
+    table = model_table_for(spark, data_dir, label)
     table.check_trainable()
     inputs = modeling.tree_rows(table)
     boosted = modeling.fit_boosted(table, inputs)
     return modeling.split_score(spark, modeling.tree_test_rmse(boosted, table, inputs), table)
 
 
-def run_model_report(spark: SparkSession, flights_path: str, airports_path: str) -> DataFrame:
+def run_model_report(spark: SparkSession, flights_path: str, airports_path: str, label: str = LABEL) -> DataFrame:
     """The whole job from delivered flight files and the airport file to the four-row comparison."""
     flights = read_flight_lines(spark, flights_path)
-    return modeling.model_report(modeling.model_table(spark, flights, read_airports(spark, airports_path)))
+    return modeling.model_report(modeling.model_table(spark, flights, read_airports(spark, airports_path), label))
 
 
 def arrival_delay_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
+from delaycast.operators.encoding import linear_inputs, tree_inputs
 from delaycast.operators.models import lasso, one_feature_lasso_path
 from delaycast.plans import jobs
-from delaycast.plans.modeling import build_model_table, fit_tuned_lasso, model_report
+from delaycast.plans.modeling import build_model_table, fit_forest, fit_tuned_lasso, model_report, model_table, tree_rows
 from delaycast.plans.jobs import prepared_flights
 
 
@@ -65,8 +68,6 @@ def test_lasso_regression_reaches_the_minimum(spark, tiny):
 
 @pytest.fixture(scope="module")
 def tiny_table(spark, data_root):
-    import os
-
     return build_model_table(prepared_flights(spark, os.path.join(data_root, "sf0.001")))
 
 
@@ -174,3 +175,15 @@ def test_cross_validation_matches_brute_force(spark, tiny_table):
             r = y[val_rows] - b - X[val_rows] @ w
             errors.append(np.sqrt(np.mean(r * r)))
         assert mllib_rmse == pytest.approx(np.mean(errors), rel=2e-3)
+
+
+def test_another_label_is_no_feature(spark, tiny):
+    flights, airports = (spark.read.parquet(os.path.join(tiny, f"{t}.parquet")) for t in ("flight_records", "airports"))
+    table = model_table(spark, flights, airports, "DepDelay")
+    inputs = tree_rows(table)
+    names = tree_inputs("DepDelay")
+    assert "DepDelay" not in names and "ArrDelay" in names and len(names) == 13
+    assert "DepDelay" not in linear_inputs("DepDelay") and "dummyMonth" not in linear_inputs("Month")
+    forest = fit_forest(table, inputs)
+    assert forest.getLabelCol() == "DepDelay" and forest.numFeatures == 13
+    assert int(np.argmax(forest.featureImportances.toArray())) == names.index("ArrDelay")
