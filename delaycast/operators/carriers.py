@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from delaycast.storage import small_side
 
+
+def carrier_counts(labelled: DataFrame, carrier_col: str = "UniqueCarrier") -> DataFrame:
+    """Lines per carrier; lines without a carrier are not counted."""
+    return labelled.where(F.col(carrier_col).isNotNull()).groupBy(carrier_col).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def ranked_carriers(counts: DataFrame, carrier_col: str = "UniqueCarrier") -> DataFrame:
+    """Number the carriers of a table of line counts 0..C-1, most lines first, ties by code."""
+    order = Window.orderBy(F.col("lines").desc(), F.col(carrier_col).asc())
+    return counts.withColumn("UniqueCarrierInt", (F.row_number().over(order) - 1).cast("double"))
+
+
 def carrier_index(labelled: DataFrame, carrier_col: str = "UniqueCarrier") -> DataFrame:
     """Number the carriers of ``labelled`` 0..C-1 by line count, ties by code.
 
@@ -14,13 +26,7 @@ def carrier_index(labelled: DataFrame, carrier_col: str = "UniqueCarrier") -> Da
     of all lines costs one small record per task.  The ranking then runs on
     the aggregated table, which holds one row per carrier.
     """
-    counts = (
-        labelled.where(F.col(carrier_col).isNotNull())
-        .groupBy(carrier_col)
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    order = Window.orderBy(F.col("lines").desc(), F.col(carrier_col).asc())
-    return counts.withColumn("UniqueCarrierInt", (F.row_number().over(order) - 1).cast("double"))
+    return ranked_carriers(carrier_counts(labelled, carrier_col), carrier_col)
 
 
 def apply_carrier_index(df: DataFrame, index: DataFrame, carrier_col: str = "UniqueCarrier") -> DataFrame:

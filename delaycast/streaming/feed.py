@@ -22,7 +22,7 @@ from delaycast.sources.feed import FEED_COLUMNS, read_feed_stream
 from delaycast.streaming.runner import (
     StreamPaths,
     batch_folder,
-    committed_batch_folders,
+    latest_snapshot,
     read_batches,
     start_append,
     start_batches,
@@ -86,7 +86,9 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def _window_changes(output: str):
+def store_window_changes(output: str):
+    """A handler that stores the windows a micro-batch updated."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "changes"), batch_id))
 
@@ -97,7 +99,7 @@ def run_hourly_windows(spark: SparkSession, feed_path: str, paths: StreamPaths,
     """Keep per-window counts current: each batch writes the windows it updated."""
     reports = read_feed_stream(spark, feed_path)
     return start_batches(
-        hourly_departures(reports), _window_changes(paths.output), paths, "update", until_caught_up
+        hourly_departures(reports), store_window_changes(paths.output), paths, "update", until_caught_up
     )
 
 
@@ -110,23 +112,14 @@ def _latest_per_window(changes: DataFrame) -> DataFrame:
     )
 
 
-def _latest_snapshot(spark: SparkSession, output: str) -> tuple[str | None, int]:
-    """The newest committed snapshot folder and the last batch id it covers (-1 when none)."""
-    folders = committed_batch_folders(spark, os.path.join(output, "snapshots"))
-    if not folders:
-        return None, -1
-    newest = folders[-1]
-    return newest, int(os.path.basename(newest)[len("batch="):].split("-", 1)[0])
-
-
 def current_hourly_windows(spark: SparkSession, output: str) -> DataFrame:
     """The latest row of every window: the newest snapshot overlaid with later batches.
 
     Each window's row is taken from the highest batch id that wrote it; a
     snapshot counts as the last batch it covers.
     """
-    snapshot, upto = _latest_snapshot(spark, output)
-    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA).where(F.col("batch_id") > upto)
+    snapshot, upto = latest_snapshot(spark, os.path.join(output, "snapshots"))
+    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA, after=upto)
     if snapshot is not None:
         base = spark.read.schema(WINDOW_SCHEMA).parquet(snapshot).withColumn("batch_id", F.lit(upto).cast("bigint"))
         changes = base.unionByName(changes)
@@ -139,14 +132,15 @@ def snapshot_hourly_windows(spark: SparkSession, output: str) -> str:
     Nothing is removed: older change and snapshot folders stay as they are
     and are simply no longer read.
     """
-    snapshot, upto = _latest_snapshot(spark, output)
-    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA).where(F.col("batch_id") > upto)
+    snapshots = os.path.join(output, "snapshots")
+    snapshot, upto = latest_snapshot(spark, snapshots)
+    changes = read_batches(spark, os.path.join(output, "changes"), WINDOW_SCHEMA, after=upto)
     last = changes.agg(F.max("batch_id")).first()[0]
     if last is None:
         return snapshot
-    folder = batch_folder(os.path.join(output, "snapshots"), int(last))
+    folder = batch_folder(snapshots, int(last))
     current_hourly_windows(spark, output).write.mode("errorifexists").parquet(folder)
-    return _latest_snapshot(spark, output)[0]
+    return latest_snapshot(spark, snapshots)[0]
 
 
 def hourly_departure_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,12 +223,17 @@ def prediction_error_by_hour(scored: DataFrame, outcomes: DataFrame, reports: Da
     )
 
 
-def feed_prediction_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_predictions(spark: SparkSession, data_dir: str, predictions: str | None) -> DataFrame:
+    """The scoring stream's output table at ``predictions``; without one, the feed is scored first."""
+    return spark.read.parquet(predictions) if predictions else departure_feed_delay_scoring(spark, data_dir)
+
+
+def feed_prediction_error_by_hour(spark: SparkSession, data_dir: str, predictions: str | None = None) -> DataFrame:
     """Live-scoring error per origin and hour, once the flights' arrival delays are recorded."""
     from delaycast.operators.feed import recorded_outcomes
     from delaycast.plans.tables import feed_reports, flight_lines
 
-    scored = departure_feed_delay_scoring(spark, data_dir)
+    scored = saved_predictions(spark, data_dir, predictions)
     reports = feed_reports(spark, data_dir)
     return prediction_error_by_hour(scored, recorded_outcomes(reports, flight_lines(spark, data_dir)), reports)
 
@@ -260,11 +259,11 @@ def prediction_drift_by_month(scored: DataFrame, outcomes: DataFrame, reports: D
     )
 
 
-def scoring_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_drift_by_month(spark: SparkSession, data_dir: str, predictions: str | None = None) -> DataFrame:
     """Live-scoring bias and error per scheduled month of the feed."""
     from delaycast.operators.feed import recorded_outcomes
     from delaycast.plans.tables import feed_reports, flight_lines
 
-    scored = departure_feed_delay_scoring(spark, data_dir)
+    scored = saved_predictions(spark, data_dir, predictions)
     reports = feed_reports(spark, data_dir)
     return prediction_drift_by_month(scored, recorded_outcomes(reports, flight_lines(spark, data_dir)), reports)

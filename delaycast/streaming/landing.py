@@ -4,12 +4,11 @@ Each landed file is picked up once; the query checkpoint records which files
 are done, so a restart resumes with the rest.  Typed rows are appended and
 never changed afterwards.
 
-The clean table depends on carrier line counts over all labelled lines, which
-move as files land.  The stream therefore parses each file once and stores its
-labelled lines with scheduled times and codes; reading the table ranks the
-carriers over everything stored, joins the airports and drops incomplete
-rows, giving exactly the batch clean table over every file landed so far
-without parsing any file again.
+The clean table numbers carriers by their line counts over all labelled lines,
+which move as files land.  The stream therefore cleans each file once and
+stores its clean rows with the carrier's code, beside the file's lines per
+carrier.  Reading the table sums those small counts and turns codes into
+numbers, which gives the batch clean table over every file landed so far.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from delaycast.operators.carriers import apply_carrier_index, carrier_index
+from delaycast.operators.carriers import apply_carrier_index, carrier_counts, ranked_carriers
 from delaycast.operators.cleaning import CLEAN_COLUMNS, drop_incomplete_rows, drop_null_label
 from delaycast.operators.enrich import join_both_airports
 from delaycast.operators.schedule import schedule_features
@@ -30,7 +29,16 @@ from delaycast.plans.tables import FLIGHTS, airport_lines, table_path
 from delaycast.sources.flights import LANDED_SCHEMA, ONTIME_COLUMNS, ONTIME_TEXT_SCHEMA
 from delaycast.sources.feed import FILES_PER_BATCH, read_parquet_stream
 from delaycast.storage import materialize
-from delaycast.streaming.runner import StreamPaths, batch_folder, read_batches, start_append, start_batches
+from delaycast.streaming.runner import (
+    StreamPaths,
+    batch_folder,
+    committed_batch_folders,
+    folder_batch,
+    latest_snapshot,
+    read_batches,
+    start_append,
+    start_batches,
+)
 
 
 def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,27 +94,33 @@ def incremental_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current clean table
 
-# Labelled lines as each micro-batch stores them: parsed, with scheduled
-# times, before any airport join, carrying the codes the joins and the
-# carrier index need and the hidden row key.
-JOINED_COLUMNS = ("UniqueCarrierInt", "OriginLat", "OriginLong", "DestLat", "DestLong")
-LABELLED_ROW_COLUMNS = [c for c in CLEAN_COLUMNS if c not in JOINED_COLUMNS]
-LABELLED_ROW_SCHEMA = T.StructType(
-    [T.StructField(c, T.DoubleType(), True) for c in LABELLED_ROW_COLUMNS]
-    + [T.StructField(c, T.StringType(), True) for c in ("UniqueCarrier", "Origin", "Dest")]
-    + [T.StructField(ROW_KEY, T.LongType(), True)]
+# The rows of the clean table as each micro-batch stores them: joined with the
+# airports and complete, but with the carrier's code in place of its number.
+CLEAN_ROW_COLUMNS = [c for c in CLEAN_COLUMNS if c != "UniqueCarrierInt"]
+CLEAN_ROW_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType(), True) for c in CLEAN_ROW_COLUMNS]
+    + [T.StructField("UniqueCarrier", T.StringType(), True), T.StructField(ROW_KEY, T.LongType(), True)]
+)
+CARRIER_COUNT_SCHEMA = T.StructType(
+    [T.StructField("UniqueCarrier", T.StringType(), True), T.StructField("lines", T.LongType(), True)]
 )
 
 
-def labelled_rows(lines: DataFrame) -> DataFrame:
-    """Typed, labelled lines with scheduled times: the expensive, per-file part of cleaning."""
-    timed = schedule_features(with_row_key(drop_null_label(lines.select(*typed_flight_expressions()))))
-    return timed.select(*LABELLED_ROW_COLUMNS, "UniqueCarrier", "Origin", "Dest", ROW_KEY)
+def clean_rows(labelled: DataFrame, airports: DataFrame) -> DataFrame:
+    """Clean rows of typed, labelled lines, before their carriers are numbered."""
+    joined = join_both_airports(schedule_features(with_row_key(labelled)), airports)
+    complete = drop_incomplete_rows(joined, CLEAN_ROW_COLUMNS).where(F.col("UniqueCarrier").isNotNull())
+    return complete.select(*CLEAN_ROW_COLUMNS, "UniqueCarrier", ROW_KEY)
+
 
+def store_clean_batches(output: str, airports_raw: DataFrame):
+    """A handler that stores a micro-batch's clean rows and its labelled lines per carrier."""
+    airports = project_airports(airports_raw)
 
-def _store_batches(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        labelled_rows(batch).write.mode("errorifexists").parquet(batch_folder(os.path.join(output, "labelled"), batch_id))
+        labelled = drop_null_label(batch.select(*typed_flight_expressions()))
+        for table, rows in (("carriers", carrier_counts(labelled)), ("clean", clean_rows(labelled, airports))):
+            rows.write.mode("errorifexists").parquet(batch_folder(os.path.join(output, table), batch_id))
 
     return write
 
@@ -114,38 +128,64 @@ def _store_batches(output: str):
 def run_clean_stream(
     spark: SparkSession,
     landing_path: str,
+    airports_raw: DataFrame,
     paths: StreamPaths,
     until_caught_up: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Parse each micro-batch of newly landed lines once and store its labelled rows."""
+    """Clean each micro-batch of newly landed lines once and store its rows."""
     lines = read_landed_stream(spark, landing_path, max_files_per_trigger)
-    return start_batches(lines, _store_batches(paths.output), paths, "append", until_caught_up)
+    return start_batches(lines, store_clean_batches(paths.output, airports_raw), paths, "append", until_caught_up)
+
+
+def _stored(spark: SparkSession, output: str, table: str, schema: T.StructType) -> DataFrame:
+    """Everything stored for ``table``: its newest snapshot and the batches after it."""
+    snapshot, upto = latest_snapshot(spark, os.path.join(output, f"{table}-snapshots"))
+    rows = read_batches(spark, os.path.join(output, table), schema, after=upto).drop("batch_id")
+    return rows if snapshot is None else spark.read.schema(schema).parquet(snapshot).unionByName(rows)
+
 
+def stored_carrier_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Labelled lines per carrier over every file processed so far."""
+    stored = _stored(spark, output, "carriers", CARRIER_COUNT_SCHEMA)
+    return stored.groupBy("UniqueCarrier").agg(F.sum("lines").alias("lines"))
 
-def current_clean_table(spark: SparkSession, output: str, airports_raw: DataFrame, keep_key: bool = False) -> DataFrame:
+
+def current_clean_table(spark: SparkSession, output: str, keep_key: bool = False) -> DataFrame:
     """The clean table over every file processed so far.
 
-    Carriers are ranked over all stored labelled lines (before any join, as
-    in the batch table); the airport joins and the final null drop then run
-    on the stored numeric rows, so no file is parsed again.
+    The small per-batch carrier counts are summed and ranked, and the stored
+    rows get their carrier's number; flights are neither counted nor joined
+    with the airports again.
     """
-    stored = read_batches(spark, os.path.join(output, "labelled"), LABELLED_ROW_SCHEMA).drop("batch_id")
-    indexed = apply_carrier_index(stored, materialize(carrier_index(stored), "carrier-index"))
-    joined = join_both_airports(indexed, project_airports(airports_raw))
-    return drop_incomplete_rows(joined.select(*CLEAN_COLUMNS, ROW_KEY)).select(
-        *CLEAN_COLUMNS, *([ROW_KEY] if keep_key else [])
-    )
+    index = materialize(ranked_carriers(stored_carrier_counts(spark, output)), "carrier-index")
+    indexed = apply_carrier_index(_stored(spark, output, "clean", CLEAN_ROW_SCHEMA), index)
+    return indexed.select(*CLEAN_COLUMNS, *([ROW_KEY] if keep_key else []))
+
+
+def compact_clean_table(spark: SparkSession, output: str) -> None:
+    """Write what is stored so far as snapshots, so that later reads skip the many small batch folders.
+
+    Run it between scheduled runs of the stream.  Nothing is removed; older
+    folders are no longer read.
+    """
+    tables = {"clean": _stored(spark, output, "clean", CLEAN_ROW_SCHEMA), "carriers": stored_carrier_counts(spark, output)}
+    for table, rows in tables.items():
+        batches = committed_batch_folders(spark, os.path.join(output, table))
+        snapshots = os.path.join(output, f"{table}-snapshots")
+        if batches and folder_batch(batches[-1]) > latest_snapshot(spark, snapshots)[1]:
+            rows.hint("rebalance").write.mode("errorifexists").parquet(batch_folder(snapshots, folder_batch(batches[-1])))
 
 
 def streaming_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean model table kept current by a restartable stream over the landed files."""
     paths = StreamPaths.fresh(spark, "clean-stream")
-    run_clean_stream(spark, table_path(data_dir, FLIGHTS), paths).awaitTermination()
-    return current_clean_table(spark, paths.output, airport_lines(spark, data_dir))
+    run_clean_stream(spark, table_path(data_dir, FLIGHTS), airport_lines(spark, data_dir), paths).awaitTermination()
+    return current_clean_table(spark, paths.output)
 
 
 __all__ = [
+    "compact_clean_table",
     "current_clean_table",
     "incremental_flight_ingest",
     "read_csv_landing_stream",

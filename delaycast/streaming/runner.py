@@ -104,16 +104,27 @@ def committed_batch_folders(spark: SparkSession, root: str) -> list[str]:
             continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
-        batch = int(name[len("batch="):].split("-", 1)[0])
+        batch = folder_batch(name)
         full = status.getPath().toString()
         if batch not in chosen or full < chosen[batch]:
             chosen[batch] = full
     return [chosen[b] for b in sorted(chosen)]
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batch outputs under ``root``, with their ``batch_id``."""
+def folder_batch(folder: str) -> int:
+    """The batch id in the name of a micro-batch folder."""
+    return int(os.path.basename(folder)[len("batch="):].split("-", 1)[0])
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """The newest committed snapshot under ``root`` and the last batch id it covers (-1 when none)."""
     folders = committed_batch_folders(spark, root)
+    return (folders[-1], folder_batch(folders[-1])) if folders else (None, -1)
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """The committed micro-batch outputs under ``root`` later than batch ``after``, with their ``batch_id``."""
+    folders = [f for f in committed_batch_folders(spark, root) if folder_batch(f) > after]
     if not folders:
         return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
     df = spark.read.schema(schema).parquet(*folders)

@@ -93,11 +93,40 @@ def test_streaming_clean_table_equals_batch(spark, odd, scratch):
     airports = spark.read.parquet(os.path.join(odd, "airports.parquet"))
     paths = paths_in(scratch)
     land(staged[:1])
-    landing_streams.run_clean_stream(spark, folder, paths).awaitTermination()
+    landing_streams.run_clean_stream(spark, folder, airports, paths).awaitTermination()
+    landing_streams.compact_clean_table(spark, paths.output)
     land(staged[1:])
-    landing_streams.run_clean_stream(spark, folder, paths, max_files_per_trigger=1).awaitTermination()
-    current = landing_streams.current_clean_table(spark, paths.output, airports)
-    assert_same_rows(current, odd, reference_sql("clean_flight_table"))
+    landing_streams.run_clean_stream(spark, folder, airports, paths, max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(landing_streams.current_clean_table(spark, paths.output), odd, reference_sql("clean_flight_table"))
+    landing_streams.compact_clean_table(spark, paths.output)
+    assert_same_rows(landing_streams.current_clean_table(spark, paths.output), odd, reference_sql("clean_flight_table"))
+
+
+def interrupt(root: str) -> None:
+    """Leave the one attempt under ``root`` as a task stopped before its commit would."""
+    (attempt,) = os.listdir(root)
+    os.remove(os.path.join(root, attempt, "_SUCCESS"))
+
+
+def test_replayed_clean_batches_count_once(spark, odd, scratch):
+    lines = spark.read.parquet(os.path.join(odd, "flight_records.parquet"))
+    store = landing_streams.store_clean_batches(scratch, spark.read.parquet(os.path.join(odd, "airports.parquet")))
+    store(lines, 0)
+    interrupt(os.path.join(scratch, "clean"))
+    store(lines, 0)
+    store(lines, 0)
+    assert_same_rows(landing_streams.current_clean_table(spark, scratch), odd, reference_sql("clean_flight_table"))
+
+
+def test_replayed_window_batches_count_once(spark, odd, scratch):
+    windows = feed_streams.hourly_departures(spark.read.parquet(os.path.join(odd, "departure_feed.parquet")))
+    store = feed_streams.store_window_changes(scratch)
+    store(windows, 0)
+    interrupt(os.path.join(scratch, "changes"))
+    assert feed_streams.current_hourly_windows(spark, scratch).count() == 0
+    store(windows, 0)
+    store(windows, 0)
+    assert_same_rows(feed_streams.current_hourly_windows(spark, scratch), odd, reference_sql("hourly_departures"))
 
 
 def test_stream_scoring_matches_batch_scoring(spark, tiny, scratch):
