@@ -9,6 +9,8 @@ and the preparation of :mod:`delaycast.plans.preparation`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from delaycast.plans.modeling import ModelTable
 from delaycast.plans.preparation import ROW_KEY, FlightPreparation, prepare_flights
 from delaycast.plans.tables import AIRPORTS, FLIGHTS, airport_lines, feed_reports, flight_lines, table_path
 from delaycast.sources.airports import read_airports
-from delaycast.sources.flights import read_flight_lines
-from delaycast.storage import new_job_dir, spread
+from delaycast.sources.flights import LANDED_SCHEMA, read_flight_lines
+from delaycast.storage import hadoop_path, materialize, new_job_dir, spread
+from delaycast.streaming.runner import batch_folder, committed_batch_folders, folder_batch
 
 
 def prepared_flights(spark: SparkSession, data_dir: str, label: str = LABEL) -> FlightPreparation:
@@ -99,8 +102,12 @@ def drop_unused_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean model table: fourteen non-missing doubles per flight and airport match."""
-    return prepared_flights(spark, data_dir).clean_columns()
+    """The clean model table, written: fourteen non-missing doubles per flight and airport match.
+
+    The model jobs take the same rows with their split flag as a ``ModelTable``
+    (:func:`model_table_for`), written once for any number of models.
+    """
+    return materialize(prepared_flights(spark, data_dir).clean_columns(), "clean-flights")
 
 
 def baseline_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,39 +226,52 @@ def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.score_linear(tuned, table.test).select(*CLEAN_COLUMNS, "prediction")
 
 
-def tuned_lasso_delay_model(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
+def tuned_lasso_delay_model(
+    spark: SparkSession, data_dir: str, label: str = LABEL, table: ModelTable | None = None
+) -> DataFrame:
     """Chosen regularisation and test RMSE of the cross-validated Lasso."""
-    table = model_table_for(spark, data_dir, label)
+    table = table or model_table_for(spark, data_dir, label)
     table.check_trainable()
     tuned = modeling.fit_tuned_lasso(table)
-    rmse = rmse_value(modeling.score_linear(tuned, table.test), label)
+    rmse = rmse_value(modeling.score_linear(tuned, table.test), table.label)
     train, test = table.split_sizes()
     return spark.createDataFrame(
         [(tuned.reg_param, rmse, train, test)], "reg_param double, rmse double, train_rows bigint, test_rows bigint"
     )
 
 
-def random_forest_delay_model(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
+def random_forest_delay_model(
+    spark: SparkSession, data_dir: str, label: str = LABEL, table: ModelTable | None = None
+) -> DataFrame:
     """Test RMSE of a random forest on the tree features, with the split sizes."""
-    table = model_table_for(spark, data_dir, label)
+    table = table or model_table_for(spark, data_dir, label)
     table.check_trainable()
     inputs = modeling.tree_rows(table)
     forest = modeling.fit_forest(table, inputs)
     return modeling.split_score(spark, modeling.tree_test_rmse(forest, table, inputs), table)
 
 
-def boosted_trees_delay_model(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
+def boosted_trees_delay_model(
+    spark: SparkSession, data_dir: str, label: str = LABEL, table: ModelTable | None = None
+) -> DataFrame:
     """Test RMSE of gradient-boosted trees on the tree features, with the split sizes."""
-    table = model_table_for(spark, data_dir, label)
+    table = table or model_table_for(spark, data_dir, label)
     table.check_trainable()
     inputs = modeling.tree_rows(table)
     boosted = modeling.fit_boosted(table, inputs)
     return modeling.split_score(spark, modeling.tree_test_rmse(boosted, table, inputs), table)
 
 
-def run_model_report(spark: SparkSession, flights_path: str, airports_path: str, label: str = LABEL) -> DataFrame:
-    """The whole job from delivered flight files and the airport file to the four-row comparison."""
+def run_model_report(
+    spark: SparkSession, flights_path: str, airports_path: str | None = None, label: str = LABEL
+) -> DataFrame:
+    """The whole job from delivered flight files and the airport file to the four-row comparison.
+
+    Without ``airports_path``, the airport lookup is the file or folder
+    ``airports`` inside the folder of the flight files.
+    """
     flights = read_flight_lines(spark, flights_path)
+    airports_path = airports_path or os.path.join(flights_path, "airports")
     return modeling.model_report(modeling.model_table(spark, flights, read_airports(spark, airports_path), label))
 
 
@@ -315,23 +335,49 @@ def natural_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.natural_key_conflicts(flight_lines(spark, data_dir))
 
 
-def upsert_flight_table(spark: SparkSession, table_path: str | None, delivered: DataFrame, output_path: str) -> DataFrame:
-    """Merge delivered lines into the flight table at ``table_path`` and write the result.
+def month_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The newest written folder of each flight month in the flight table at ``table``."""
+    newest = {}
+    for delivery in committed_batch_folders(spark, table):
+        path, fs = hadoop_path(spark, delivery)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("flight_month="):
+                newest[name.removeprefix("flight_month=")] = status.getPath().toString()
+    return newest
 
-    The merged table is written to ``output_path`` (a new snapshot), since a
-    table cannot be overwritten while it is being read.  Merging the same
-    lines again leaves the content unchanged.
-    """
 
-    existing = spark.read.parquet(table_path) if table_path else None
-    quality.merge_flight_lines(existing, delivered).write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+def _months(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(LANDED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], LANDED_SCHEMA)
+
+
+def read_merged_flights(spark: SparkSession, table: str) -> DataFrame:
+    """The flight table kept by :func:`upsert_flight_table`: the latest line of every flight."""
+    return _months(spark, list(month_folders(spark, table).values()))
+
+
+def upsert_flight_table(spark: SparkSession, table: str, delivered: DataFrame) -> DataFrame:
+    """Merge delivered lines into the flight table at ``table`` (created when missing) and return it.
+
+    Only the flight months that the delivery touches are read and written
+    again, as new folders; other months stay as they are, and nothing is
+    removed.  Merging the same lines again leaves the content unchanged.  A
+    table takes one delivery at a time.
+    """
+    written = month_folders(spark, table)
+    touched = {r.m for r in delivered.select(quality.flight_month().alias("m")).distinct().collect()}
+    existing = _months(spark, [written[m] for m in sorted(touched & written.keys())])
+    merged = quality.merge_flight_lines(existing, delivered).withColumn("flight_month", quality.flight_month())
+    deliveries = committed_batch_folders(spark, table)
+    folder = batch_folder(table, folder_batch(deliveries[-1]) + 1 if deliveries else 0)
+    # Rebalancing writes a few files per month, and splits a month too large for one task.
+    merged.hint("rebalance", "flight_month").write.partitionBy("flight_month").mode("errorifexists").parquet(folder)
+    return read_merged_flights(spark, table)
 
 
 def merge_redelivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight lines merged into an empty flight table: the latest row per natural key."""
-    lines = flight_lines(spark, data_dir)
-    return upsert_flight_table(spark, None, spread(lines), new_job_dir(spark, "merged-flights"))
+    return upsert_flight_table(spark, new_job_dir(spark, "merged-flights"), spread(flight_lines(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- feed and sketches

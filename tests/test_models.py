@@ -10,8 +10,18 @@ import pytest
 from delaycast.operators.encoding import linear_inputs, tree_inputs
 from delaycast.operators.models import lasso, one_feature_lasso_path
 from delaycast.plans import jobs
-from delaycast.plans.modeling import build_model_table, fit_forest, fit_tuned_lasso, model_report, model_table, tree_rows
+from delaycast.plans.modeling import (
+    build_model_table,
+    fit_boosted,
+    fit_forest,
+    fit_tuned_lasso,
+    model_report,
+    model_table,
+    tree_rows,
+)
 from delaycast.plans.jobs import prepared_flights
+from delaycast.sources.airports import AIRPORT_COLUMNS
+from delaycast.sources.flights import ONTIME_COLUMNS
 
 
 def lasso_objective(X, y, b, w, lam):
@@ -187,3 +197,26 @@ def test_another_label_is_no_feature(spark, tiny):
     forest = fit_forest(table, inputs)
     assert forest.getLabelCol() == "DepDelay" and forest.numFeatures == 13
     assert int(np.argmax(forest.featureImportances.toArray())) == names.index("ArrDelay")
+
+
+def test_boosted_trees_shape(tiny_table):
+    model = fit_boosted(tiny_table)
+    assert model.getNumTrees == 10 and max(t.depth for t in model.trees) == 5
+    assert model.treeWeights == [1.0] + [0.1] * 9
+
+
+def test_report_from_one_folder_of_csv_files(spark, tiny, scratch):
+    location = os.path.join(scratch, "delivered")
+    for name, columns, folder in (
+        ("flight_records", ONTIME_COLUMNS, location),
+        ("airports", AIRPORT_COLUMNS, os.path.join(location, "airports")),
+    ):
+        lines = spark.read.parquet(os.path.join(tiny, f"{name}.parquet")).select(*columns)
+        lines.write.option("header", True).csv(folder)
+    got = {r.model: r for r in jobs.run_model_report(spark, location).collect()}
+    want = {r.model: r for r in jobs.arrival_delay_model_report(spark, tiny).collect()}
+    assert got.keys() == want.keys() and len(got) == 4
+    for model in ("baseline", "linear_regression"):
+        assert got[model].value == pytest.approx(want[model].value, rel=1e-6)
+        assert got[model].reg_param == want[model].reg_param
+    assert all(r.value < got["baseline"].value for m, r in got.items() if m != "baseline")

@@ -10,7 +10,7 @@ def plan_text(df) -> str:
 
 
 def test_clean_table_plan(spark, tiny):
-    df = jobs.clean_flight_table(spark, tiny)
+    df = jobs.prepared_flights(spark, tiny).clean_columns()
     text = plan_text(df)
     assert text.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from delaycast.operators.quality import (
@@ -15,6 +16,7 @@ from delaycast.operators.quality import (
     repeated_lines,
     unmatched_airport_lines,
 )
+from delaycast.plans.jobs import month_folders, upsert_flight_table
 from delaycast.sources.flights import LANDED_COLUMNS, LANDED_SCHEMA
 
 
@@ -120,3 +122,17 @@ def test_merge_keeps_latest_and_is_order_free(spark):
     assert sorted(second.collect()) == expected
     again = merge_flight_lines(second, lines_df(spark, rows))
     assert sorted(again.collect()) == expected
+
+
+def test_merge_rewrites_only_the_months_delivered(spark, scratch):
+    table = os.path.join(scratch, "flights")
+    first = [line("a.csv", 1, Month="3", ArrDelay="1"), line("a.csv", 2, Month="4"), line("a.csv", 3, Month=None)]
+    assert upsert_flight_table(spark, table, lines_df(spark, first)).count() == 3
+    before = month_folders(spark, table)
+    later = lines_df(spark, [line("b.csv", 1, Month="3", ArrDelay="2"), line("b.csv", 2, Month="3", FlightNum="11")])
+    merged = sorted(upsert_flight_table(spark, table, later).collect(), key=repr)
+    after = month_folders(spark, table)
+    assert len(merged) == 4 and len(before) == 3
+    assert [r.ArrDelay for r in merged if r.Month == "3" and r.FlightNum == "10"] == ["2"]
+    assert {m for m in after if after[m] != before[m]} == {m for m in before if m.endswith("-03")}
+    assert sorted(upsert_flight_table(spark, table, later).collect(), key=repr) == merged
