@@ -59,21 +59,28 @@ def link_quotations(messages: DataFrame, message_id: str = "message_id", text: s
         linked = linked.join(originals.agg(F.min("message_id").alias(key)), f"answers_{key}", "left")
     parent = F.coalesce("both", "alone")
     linked = linked.select("message_id", F.when(parent < F.col("message_id"), parent).alias("parent_id"))
-    # Each round doubles the way that a message looks up its conversation.
-    ways = materialize(
+    links = materialize(
         linked.select(
-            "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("above"), F.col("parent_id").isNotNull().cast("int").alias("steps")
+            "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("above"),
+            F.col("parent_id").isNotNull().cast("int").alias("steps"),
         ),
         "links",
     )
-    while True:
-        higher = ways.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("steps").alias("more"))
-        ways = materialize(
-            ways.drop("more").join(higher, "above").select("message_id", "parent_id", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps"), "more"),
+    # Each round doubles the way that a message has looked up.  Messages that have
+    # reached the first of their conversation are settled and only looked up by others.
+    settled, climbing = links.where("steps = 0"), links.where("steps > 0")
+    while climbing.limit(1).count():
+        higher = settled.unionByName(climbing).select(
+            F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("steps").alias("more")
+        )
+        climbed = materialize(
+            climbing.join(higher, "above").select(
+                "message_id", "parent_id", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps"), "more"
+            ),
             "links",
         )
-        if not ways.where("more > 0").limit(1).count():
-            break
-    return ways.join(parts, "message_id").select(
+        settled = settled.unionByName(climbed.where("more = 0").drop("more"))
+        climbing = climbed.where("more > 0").drop("more")
+    return settled.join(parts, "message_id").select(
         F.col("above").alias("conversation_id"), F.col("steps").alias("position"), "message_id", "parent_id", "text"
     )

@@ -175,3 +175,10 @@ def test_empty_tables(spark):
     assert private_data.fit_span_model(none).thresholds == {}
     assert line_quality.train([], np.array([])).scores(["a"])[0] == 0.5
     assert re.fullmatch("[A-Z2-7]{32}", base64.b32encode(hashlib.sha1(b"").digest()).decode())
+
+
+def test_long_conversations_keep_their_order(spark):
+    # Invented mails, made up for the test: each one answers the one before.
+    mails = [(1, "mail 1")] + [(i, f"mail {i}\n> mail {i - 1}" + (f"\n>> mail {i - 2}" if i > 2 else "")) for i in range(2, 38)]
+    got = link_quotations(frame(spark, mails + [(50, "alone"), (51, None)], "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.conversation_id, r.position) for r in got) == [(i, 1, i - 1) for i in range(1, 38)] + [(50, 50, 0), (51, 51, 0)]
