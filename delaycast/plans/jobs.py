@@ -267,7 +267,7 @@ def run_model_report(
 ) -> DataFrame:
     """The whole job from delivered flight files and the airport file to the four-row comparison.
 
-    Without ``airports_path``, the airport lookup is the file or folder
+    Without ``airports_path``, the airport lookup file lies in the subfolder
     ``airports`` inside the folder of the flight files.
     """
     flights = read_flight_lines(spark, flights_path)
