@@ -18,6 +18,7 @@ the byte labels of the arcs.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 # Contractions, words, numbers, other signs with one leading space each, and white space.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# A space between two characters that are not white space; a word always begins there.
+_LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 # Entries of a worker's tables of words and arcs before they are begun anew.
 _TABLE_ENTRIES = 300_000
 
@@ -151,12 +154,11 @@ class TokenAutomaton:
     def _encode_plain(self, text: str) -> bytes:
         """Encode text without special tokens.
 
-        A word always begins at a single space, so the stretches between such
-        spaces are encoded on their own and remembered.
+        The stretches between lone spaces are encoded on their own and
+        remembered.  Runs of white space stay whole inside a stretch, since
+        their last character may belong to the next word.
         """
-        if "  " in text:
-            return self._pack(text)
-        first, *rest = text.split(" ")
+        first, *rest = _LONE_SPACE.split(text)
         packed = [self._pack(first)]
         spaced = self.spaced
         for stretch in rest:

@@ -24,6 +24,16 @@ def test_tokens_and_round_trip():
         assert automaton.decode(packed) == text
 
 
+def test_mixed_white_space_is_read_as_one_run():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    automaton, library = TokenAutomaton.from_json(path), tokenizers.Tokenizer.from_file(path)
+    rng = random.Random(3)
+    runs = ["a \u00a0 \u00a0 b", "a\n \n b", " \u00a0 a \t ", "a\n \nb", "it 's \u00a0's"]
+    for text in runs + ["".join(rng.choice("a.  \u00a0\u2003\n\t") for _ in range(20)) for _ in range(3000)]:
+        assert np.frombuffer(automaton.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_round_trip_column_equals_encoding_then_decoding(spark):
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     texts = spark.createDataFrame([(None,), ("",), ("two  words\n",), ("two  words\n",), ("漢字🙂 " * 2000,)], "text string")
