@@ -53,6 +53,8 @@ class TokenAutomaton:
         self.ids = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if set(token) <= letters.keys()}
         self.labels = {i: token for token, i in self.ids.items()} | {i: token.encode() for token, i in special.items()}
         self.special = special
+        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(longest_first)})") if special else None
         self.reach: dict[bytes, int] = {}  # longest token by its first three bytes
         for token in self.ids:
             self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
@@ -174,11 +176,12 @@ class TokenAutomaton:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, packed as little-endian unsigned 32-bit numbers."""
-        for name, token in self.special.items():
-            if name in text:
-                before, after = text.split(name, 1)
-                return self.encode(before) + token.to_bytes(4, "little") + self.encode(after)
-        return self._encode_plain(text)
+        if self.names is None:
+            return self._encode_plain(text)
+        parts = self.names.split(text)
+        parts[::2] = map(self._encode_plain, parts[::2])
+        parts[1::2] = (self.special[name].to_bytes(4, "little") for name in parts[1::2])
+        return b"".join(parts)
 
     def decode(self, packed: bytes) -> str:
         """The text of packed token ids; bytes that are no UTF-8 become U+FFFD."""

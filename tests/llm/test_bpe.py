@@ -34,6 +34,15 @@ def test_mixed_white_space_is_read_as_one_run():
         assert np.frombuffer(automaton.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_thousands_of_special_tokens_in_one_text():
+    automaton = TokenAutomaton.from_json(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    (name, token), = automaton.special.items()
+    word = np.frombuffer(automaton.encode("word"), "<u4").tolist()
+    text = f"word{name}" * 5000 + name
+    assert np.frombuffer(automaton.encode(text), "<u4").tolist() == [*word, token] * 5000 + [token]
+    assert automaton.decode(automaton.encode(text)) == text
+
+
 def test_round_trip_column_equals_encoding_then_decoding(spark):
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     texts = spark.createDataFrame([(None,), ("",), ("two  words\n",), ("two  words\n",), ("漢字🙂 " * 2000,)], "text string")
