@@ -2,18 +2,22 @@
 
 A reply repeats what it answers in lines that begin with ``>``, one sign per
 level.  The lines of every message are parted by level, and each level's text is
-normalised and hashed.  The first and second level of a message are joined to
-the message that has them as its own text and first level.  That is its parent.
-Where none has both, the own text alone decides.  Following parents up
-to a message that quotes nothing gives the conversation and the message's place
-in it, and the message keeps only its own text.
+normalised and hashed.  The parent of a message is the latest earlier one that
+has its first and second level as own text and first level.  Where none has
+both, the own text alone decides.  Following parents up to a message that quotes
+nothing gives the conversation and the message's place in it, and the message
+keeps only its own text.
+
+Many conversations may open with the same words.  Messages are therefore dealt
+into ranges of ids, the latest match is sought within a range, and only the last
+match of each range is carried on to the next ones.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.storage import materialize
@@ -34,53 +38,73 @@ def _hashed(*texts: Column) -> Column:
     return F.when(F.length(plain[0]) > 0, F.sha2(F.concat_ws("\n", *plain), 256))
 
 
+def _parents(parts: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of the messages whose quotation stands in an earlier message."""
+    entries = [(key, own) for key in ("both", "alone") for own in (True, False)]
+    contents = parts.select(
+        "message_id", "id_range",
+        F.inline(F.array(*(
+            F.struct(F.col(key if own else f"answers_{key}").alias("content"), F.lit(own).alias("own"), F.lit(key == "both").alias("exact"))
+            for key, own in entries
+        ))),
+    ).where("content IS NOT NULL")
+    original = F.when(F.col("own"), F.col("message_id"))
+    # A message's quotation sorts before its own text, so it never finds itself.
+    upto = Window.partitionBy("content", "id_range").orderBy("message_id", "own").rowsBetween(Window.unboundedPreceding, 0)
+    ranges_before = Window.partitionBy("content").orderBy("id_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = contents.groupBy("content", "id_range").agg(F.max(original).alias("last")).select(
+        "content", "id_range", F.max("last").over(ranges_before).alias("carried")
+    )
+    quoting = contents.withColumn("near", F.max(original).over(upto)).where(~F.col("own"))
+    found = quoting.join(carried.where("carried IS NOT NULL"), ["content", "id_range"], "left").select(
+        "message_id", "exact", F.coalesce("near", "carried").alias("parent_id")
+    )
+    return found.where("parent_id IS NOT NULL").groupBy("message_id").agg(F.max_by("parent_id", "exact").alias("parent_id"))
+
+
 def link_quotations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """One row per message in its conversation, without quotations.
 
     Columns: ``conversation_id`` (id of the first message), ``position`` (0 for
     the first message, then one more than the message answered), ``message_id``,
-    ``parent_id`` and ``text``.  Where several messages have the quoted content,
-    the one with the smallest id counts.  Ids grow with time: a message whose
-    quotation is found in no earlier message begins a conversation.  Repeated messages give
+    ``parent_id`` and ``text``.  Ids are of any type that sorts, and grow with
+    time: where several messages have the quoted content, the latest one before
+    the reply counts, and a message whose quotation is found in no earlier
+    message begins a conversation.  Repeated messages give
     one row; messages without id are left out, and null texts are empty.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\r?\n")
-    split = messages.where(F.col(message_id).isNotNull()).select(F.col(message_id).alias("message_id"), lines.alias("lines"))
-    levels = split.select("message_id", _level(0).alias("text"), _level(1).alias("first"), _level(2).alias("second"))
+    dealt = messages.where(F.col(message_id).isNotNull()).repartitionByRange(message_id)
+    split = dealt.select(F.col(message_id).alias("message_id"), F.spark_partition_id().alias("id_range"), lines.alias("lines"))
+    levels = split.select("message_id", "id_range", _level(0).alias("text"), _level(1).alias("first"), _level(2).alias("second"))
     own, first, second = F.col("text"), F.col("first"), F.col("second")
     parts = levels.dropDuplicates(["message_id"]).select(
-        "message_id", "text", _hashed(own, first).alias("both"), _hashed(own).alias("alone"),
+        "message_id", "id_range", "text", _hashed(own, first).alias("both"), _hashed(own).alias("alone"),
         _hashed(first, second).alias("answers_both"), _hashed(first).alias("answers_alone"),
     )
     parts = materialize(parts, "messages")
-    linked = parts.select("message_id", "answers_both", "answers_alone")
-    for key in ("both", "alone"):
-        originals = parts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"answers_{key}"))
-        linked = linked.join(originals.agg(F.min("message_id").alias(key)), f"answers_{key}", "left")
-    parent = F.coalesce("both", "alone")
-    linked = linked.select("message_id", F.when(parent < F.col("message_id"), parent).alias("parent_id"))
     links = materialize(
-        linked.select(
+        parts.select("message_id").join(_parents(parts), "message_id", "left").select(
             "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("above"),
-            F.col("parent_id").isNotNull().cast("int").alias("steps"),
+            F.col("parent_id").isNotNull().cast("int").alias("steps"), F.col("parent_id").isNull().alias("arrived"),
         ),
         "links",
     )
     # Each round doubles the way that a message has looked up.  Messages that have
     # reached the first of their conversation are settled and only looked up by others.
-    settled, climbing = links.where("steps = 0"), links.where("steps > 0")
+    settled, climbing = links.where("arrived"), links.where("NOT arrived")
     while climbing.limit(1).count():
         higher = settled.unionByName(climbing).select(
-            F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("steps").alias("more")
+            F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("steps").alias("more"), "arrived"
         )
         climbed = materialize(
-            climbing.join(higher, "above").select(
-                "message_id", "parent_id", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps"), "more"
+            climbing.drop("arrived").join(higher, "above").select(
+                "message_id", "parent_id", F.col("next").alias("above"), (F.col("steps") + F.col("more")).alias("steps"), "arrived"
             ),
             "links",
         )
-        settled = settled.unionByName(climbed.where("more = 0").drop("more"))
-        climbing = climbed.where("more > 0").drop("more")
+        settled = settled.unionByName(climbed.where("arrived"))
+        climbing = climbed.where("NOT arrived")
     return settled.join(parts, "message_id").select(
         F.col("above").alias("conversation_id"), F.col("steps").alias("position"), "message_id", "parent_id", "text"
     )

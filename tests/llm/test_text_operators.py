@@ -182,3 +182,29 @@ def test_long_conversations_keep_their_order(spark):
     mails = [(1, "mail 1")] + [(i, f"mail {i}\n> mail {i - 1}" + (f"\n>> mail {i - 2}" if i > 2 else "")) for i in range(2, 38)]
     got = link_quotations(frame(spark, mails + [(50, "alone"), (51, None)], "message_id long, text string")).collect()
     assert sorted((r.message_id, r.conversation_id, r.position) for r in got) == [(i, 1, i - 1) for i in range(1, 38)] + [(50, 50, 0), (51, 51, 0)]
+
+
+def test_replies_stay_in_their_conversation_when_openings_are_shared(spark):
+    # Invented mails, made up for the test: 40 conversations open with the same two mails.
+    mails = []
+    for i in range(0, 400, 10):
+        mails += [(i, "Hi"), (i + 1, "Yes?\n> Hi"), (i + 2, f"Question {i}\n> Yes?\n>> Hi"), (i + 3, f"Answer\n> Question {i}\n>> Yes?")]
+    got = link_quotations(frame(spark, mails, "message_id long, text string").repartition(5)).collect()
+    assert sorted((r.message_id, r.conversation_id, r.position) for r in got) == [(i, i - i % 10, i % 10) for i, _ in mails]
+
+
+def test_latest_match_is_carried_over_ranges_of_ids(spark):
+    # Invented mails, made up for the test: replies stand far behind the mail they quote.
+    rng = random.Random(4)
+    mails = [(i, f"note {i}" + (f"\n> {rng.choice(['Hi', 'Ho', 'lost'])}" if i % 3 else "")) for i in range(300)]
+    for i in (5, 40, 41, 170):
+        mails[i] = (i, "Hi" if i != 41 else "Ho")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.message_id: r.parent_id for r in link_quotations(frame(spark, mails, "message_id long, text string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    for i, text in mails:
+        quoted = text.partition("> ")[2]
+        assert got[i] == max((j for j, other in mails[:i] if quoted and other == quoted), default=None)
