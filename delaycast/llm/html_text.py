@@ -4,8 +4,9 @@ The page is read into a tree of elements with the text blocks they hold.
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors, fewer with each level.  An element's points are discounted by
 the share of its text that is link text.  The best element is the article's
-container; it is kept together with those of its siblings that score well
-too.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+container.  Inside an article or main element, that whole element is kept.
+Elsewhere the container is kept together with the siblings that score well and
+with headings and texts beside it that are not mostly links.  Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are left out by element, role or class name.
 """
 
@@ -27,6 +28,8 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _PARAGRAPHS = frozenset("p pre td blockquote".split())
+# Elements whose text is kept beside the article's container whatever its length.
+_TEXTS = _PARAGRAPHS | frozenset("h1 h2 h3 h4 h5 h6 li dt dd th figcaption".split())
 _ARTICLE = frozenset("article main".split())
 # An open element of the second kind ends when one of the first kind begins.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -173,17 +176,19 @@ def main_text(html: str | None) -> str:
     _score(page)
     best = max((e for holder, _, _ in page.blocks for e in holder.above() if e.tag not in _PARAGRAPHS), key=lambda e: e.points)
 
-    def kept(holder: _Element, text: str, link_chars: int) -> bool:
+    best = next((e for e in best.above() if e.tag in _ARTICLE), best)
+
+    def kept(holder: _Element) -> bool:
         for element in holder.above():
             if element is best:
                 return True
             if element.parent is best.parent and best.parent is not None:
-                if element.tag in _PARAGRAPHS:
-                    return len(text) >= _SHORTEST_PARAGRAPH and link_chars * 4 < len(text)
-                return element.points >= max(10.0, _SIBLING_SHARE * best.points)
+                if holder.tag in _TEXTS and element.link_chars * 4 < element.chars:
+                    return True
+                return element.tag not in _PARAGRAPHS and element.points >= max(10.0, _SIBLING_SHARE * best.points)
         return False
 
-    return "\n".join(text for holder, text, link_chars in page.blocks if kept(holder, text, link_chars))
+    return "\n".join(text for holder, text, _ in page.blocks if kept(holder))
 
 
 def main_text_column(html: str) -> Column:

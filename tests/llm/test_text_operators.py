@@ -140,6 +140,17 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_main_text_keeps_headline_and_short_sections_of_long_articles(outer):
+    paragraphs = [f"{i}, " + "long, made up, text " * 15 for i in range(12)]
+    page = (
+        f"<body><nav><a href=x>Menu</a></nav><{outer}><h1>Headline</h1><p>By Ann</p><div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div>"
+        f"<section><h2>Note</h2><p>Short.</p></section><ul><li><a href=y>More to read</a></li></ul><aside>Advert</aside></{outer}></body>"
+    )
+    links = [] if outer == "div" else ["More to read"]
+    assert html_text.main_text(page).split("\n") == ["Headline", "By Ann", *(p.strip() for p in paragraphs), "Note", "Short.", *links]
+
+
 def test_quality_counts_and_clean_texts_stay(spark):
     rng = random.Random(9)
     good = [(i, " ".join(f"w{rng.randrange(9000)}" for _ in range(80))) for i in range(60)]
