@@ -127,6 +127,22 @@ def test_boosted_trees_add_loose_formats_and_keep_exact_ones(spark):
     assert [text[a:b] for _, a, b in model.spans(text)] == ["(499) 555-6503", "+1 (499) 555-6503"]
 
 
+def test_loose_formats_are_found_however_many_stand_in_the_texts(spark):
+    # Invented numbers and addresses, made up for the test; loose ones are as common as exact ones.
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):
+        area, last = rng.randrange(200, 999), rng.randrange(1000, 9999)
+        name = rng.choice(["jane", "joe", "ann.lee", "bo.roe", "kim"]) + rng.choice(["", ".x", "son", "7"])
+        rows.append((i, f"{made_up(rng, 5)} {area}-555-{last} {made_up(rng, 4)} {name} [at] example.com {made_up(rng, 3)} look at noon. Then"))
+        rows.append((1000 + i, f"{made_up(rng, 5)} +1 {area} 555 {last} {made_up(rng, 4)} {name}@example.com {made_up(rng, 3)} {rng.randrange(10**11, 10**12)} of"))
+    model = private_data.fit_span_model(frame(spark, rows))
+    text = "gamma delta 415-555-1234 alpha"
+    assert [text[a:b] for _, a, b in model.spans(text)] == ["415-555-1234"]
+    text = "gamma delta jane.roe [at] example.com"
+    assert [text[a:b] for _, a, b in model.spans(text)] == ["jane.roe [at] example.com"]
+
+
 def test_main_text_leaves_page_furniture_out():
     page = (
         "<html><head><title>t</title></head><body><nav><a href=x>Menu, menu</a></nav><header>Site</header>"
