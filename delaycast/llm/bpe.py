@@ -1,16 +1,13 @@
-"""Byte-pair encoding with an automaton over tokens, and decoding.
-
-The merges of a vocabulary are compiled, in order, into a deterministic
-automaton that accepts exactly the token sequences those merges produce.  It
-starts with one state per byte and an arc for every next byte.  Merging
-``left`` and ``right`` adds one gadget: a state for the new token with the arcs
-that ``right`` has at that moment, an arc to it from every state with an arc
-for ``left``, and no longer an arc for ``right`` after ``left``.  A gadget is
-kept as its two parts and its rank; an arc is looked up by following the
-gadgets back to the bytes, once, and is then in the transition table.
-
-A word is encoded by reading it from the start with the longest token that the
-automaton allows, stepping back where a reading ends early.  Only one reading
+"""Byte-pair encoding by looking up which tokens may follow each other, and decoding.
+
+The merges of a vocabulary produce only certain token sequences.  Whether one
+token may follow another is found by undoing their merges, latest first, down to
+the bytes: no earlier merge may join the parts that meet.  The answer is kept in
+a table of arcs.  The whole table is never built, since it would have an entry
+for nearly every pair of tokens.
+
+A word is encoded by reading it from the start with the longest token that
+may follow, stepping back where a reading ends early.  Only one reading
 of a word is accepted, so the result is that of the merges.  Decoding joins
 the byte labels of the arcs.
 """
@@ -46,7 +43,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TokenAutomaton:
-    """The compiled vocabulary: transitions between tokens and the bytes they stand for."""
+    """A vocabulary: which tokens may follow each other, and the bytes they stand for."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]) -> None:
         letters = _byte_letters()
