@@ -11,10 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaycast.llm import bpe, decontamination, html_text, line_quality, private_data, quality_rules, repeated_text, simhash, warc
+from delaycast.llm import bpe, decontamination, html_text, line_quality, private_data, quality_rules, repeated_text, simhash, url_filter, warc
 from delaycast.storage import new_job_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+URL_RULES = [
+    url_filter.Rule("com", "/", True),
+    url_filter.Rule("example.com", "/en/", False),
+    url_filter.Rule("www.example.com", "/en/", True),
+    url_filter.Rule("net", "/es/", False),
+    url_filter.Rule("net", "/fr/", False),
+]
 # Line-model score from which on a document counts as good.
 LEAST_SCORE = 0.3
 
@@ -126,3 +133,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.array_join("found.items", ",")).alias("items_sha256"),
         "found.contaminated",
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return url_filter.judged_urls(_table(spark, data_dir, "pages"), URL_RULES)
