@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from delaycast.plans import jobs
+from delaycast.plans import jobs, traffic
+from delaycast.streaming import episodes, reconciliation
 from delaycast.streaming import feed as feed_streams
 from delaycast.streaming import landing as landing_streams
 from oracle import assert_same_rows, reference_sql
@@ -50,6 +51,13 @@ JOBS_WITH_SQL = [
     (jobs.taxi_out_by_origin, "taxi_out_by_origin"),
     (jobs.hub_departure_congestion, "departures_by_origin_hour"),
     (jobs.cancellation_profile, "cancellations_by_carrier_month_code"),
+    (traffic.previous_leg_delay, "previous_leg_per_line"),
+    (traffic.recent_origin_departures, "recent_departures_per_line"),
+    (traffic.delay_chains, "late_flight_runs"),
+    (traffic.one_stop_connections, "quickest_one_stop_connections"),
+    (traffic.rejected_flight_lines, "lines_without_clean_row"),
+    (episodes.disruption_episodes, "late_departure_episodes"),
+    (reconciliation.feed_record_reconciliation, "reports_against_records"),
 ]
 
 
