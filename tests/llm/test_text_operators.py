@@ -192,7 +192,7 @@ def test_conversations_are_rebuilt_without_quotations(spark):
     first, second = "Hello there", "My answer\nin two lines"
     mails = [(1, first), (2, second + "\n\nAnn wrote:\n> Hello there"), (3, "Thanks\n> My answer\n> in two lines\n>> Hello there"), (9, "> lost"), (10, None)]
     got = {r.message_id: (r.conversation_id, r.position, r.text) for r in link_quotations(frame(spark, mails, "message_id long, text string")).collect()}
-    assert got == {1: (1, 0, first), 2: (1, 1, second), 3: (1, 2, "Thanks"), 9: (9, 0, ""), 10: (10, 0, "")}
+    assert got == {1: (1, 0, first), 2: (1, 1, second), 3: (1, 2, "Thanks"), 9: (9, 0, "> lost"), 10: (10, 0, "")}
 
 
 def test_empty_tables(spark):
@@ -235,3 +235,21 @@ def test_latest_match_is_carried_over_ranges_of_ids(spark):
     for i, text in mails:
         quoted = text.partition("> ")[2]
         assert got[i] == max((j for j, other in mails[:i] if quoted and other == quoted), default=None)
+
+
+def test_text_that_nobody_wrote_before_stays(spark):
+    # Invented mails, made up for the test.
+    code = "Try this:\n>>> print(2)\n2"
+    mails = [
+        (1, "Here is what I wrote:\n\nThe plan is good.\nWe start on Monday.\nBring a coat."),
+        (2, "Which Monday?\n\nAnn wrote:\n\n> We start on Monday."),
+        (3, "The next one.\nBob wrote:\n> Which Monday?\n> And I never said this."),
+        (4, code),
+        (5, "Works!\n> Try this:\n>>>> print(2)\n> 2"),
+        (6, "Fine.\n> The next one.\n>> Which Monday?\n>> And I never said this.\n>>> We start on Monday."),
+    ]
+    got = {r.message_id: (r.conversation_id, r.position, r.text) for r in link_quotations(frame(spark, mails, "message_id long, text string")).collect()}
+    assert got == {
+        1: (1, 0, mails[0][1]), 2: (1, 1, "Which Monday?"), 3: (1, 2, "The next one.\n> And I never said this."), 4: (4, 0, code),
+        5: (4, 1, "Works!"), 6: (1, 3, "Fine."),
+    }
