@@ -103,7 +103,8 @@ def _head(piece: Column) -> Column:
 
 
 def _field(head: Column, name: str) -> Column:
-    found = F.regexp_extract(head, rf"(?im)^{name}:[ \t]*(.*?)[ \t]*$", 1)
+    # Only a line feed ends a header line; the flag d keeps Java from ending it at other characters.
+    found = F.regexp_extract(head, rf"(?imd)^{name}:[ \t]*(.*?)[ \t]*\r?$", 1)
     return F.when(found != "", found)
 
 

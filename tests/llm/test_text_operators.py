@@ -8,10 +8,10 @@ import re
 import numpy as np
 import pytest
 
-from delaycast.llm import decontamination, html_text, line_quality, private_data, quality_rules, repeated_text, simhash, warc
+from delaycast.llm import components, decontamination, html_text, line_quality, private_data, quality_rules, repeated_text, simhash, warc
 from delaycast.llm.components import component_labels
 from delaycast.llm.quotations import link_quotations
-from delaycast.storage import new_job_dir
+from delaycast.storage import materialize, new_job_dir
 
 WORDS = ["alpha", "beta", "gamma", "delta", "of", "the", "and", "é漢", "x1", "Omega."]
 
@@ -63,6 +63,15 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
+def test_components_settle_in_few_rounds_in_any_order(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialize", lambda df, name: (written.append(name), materialize(df, name))[1])
+    path = [0, *range(300, 0, -1)]
+    got = component_labels(frame(spark, list(zip(path, path[1:])), "a long, b long")).collect()
+    assert {r.component for r in got} == {0} and len(got) == 301
+    assert written.count("labels-around") <= 12
+
+
 def test_repeated_strings_are_removed_after_their_first_start(spark, texts):
     for most in (repeated_text.MOST_STRETCHES, 2):
         got = {r.doc_id: r.kept.decode("utf-8", "replace") for r in repeated_text.without_repeats(frame(spark, texts), most_stretches=most).collect()}
@@ -78,7 +87,7 @@ def test_repeated_strings_are_removed_after_their_first_start(spark, texts):
 
 def test_archives_give_pages_back_with_record_starts_inside_payloads(spark):
     trap = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 7\r\n\r\nabcdefg\r\n\r\nWARC/1.1\r\n</p>"
-    pages = [(1, "u", "same"), (2, "u\r\nv", "same"), (3, None, trap), (4, "u", None), (5, "u", trap * 40), (6, "u", "é漢" * 500)]
+    pages = [(1, "u", "same"), (2, "u\r\nv", "same"), (3, None, trap), (4, "u\u2028WARC-Refers-To: <urn:page:9>\x85x", None), (5, "u", trap * 40), (6, "u", "é漢" * 500)]
     path = new_job_dir(spark, "warc-test")
     warc.write_warc(frame(spark, pages, "page_id long, url string, html string"), path)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -93,7 +102,7 @@ def test_archives_give_pages_back_with_record_starts_inside_payloads(spark):
         digest = base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
         assert record.payload_digest == digest
         assert (record.record_type, record.payload) == (("revisit", "") if i == 1 else ("response", html or ""))
-    assert got["<urn:page:1>"].refers_to == "<urn:page:2>"
+    assert {i: got[f"<urn:page:{i}>"].refers_to for i in range(1, 7)} == {1: "<urn:page:2>"} | dict.fromkeys(range(2, 7))
 
 
 def test_benchmark_words_are_found_and_blocks_agree(spark, texts):
@@ -110,9 +119,8 @@ def test_benchmark_words_are_found_and_blocks_agree(spark, texts):
 def test_exact_private_spans_and_check_digits():
     text = "a@b.co, x.y@h-1.org! 10.0.0.1 300.1.1.1 4539 1488 0343 6467 4539148803436468 +1 (499) 555-6503 @ @@a@b"
     found = [(kind, text[a:b]) for kind, a, b in private_data.exact_spans(text)]
-    assert found == [
-        ("email", "a@b.co"), ("email", "x.y@h-1.org"), ("ip", "10.0.0.1"), ("phone", "+1 (499) 555-6503"),
-    ] or ("card", "4539 1488 0343 6467") in found
+    assert found == [("email", "a@b.co"), ("email", "x.y@h-1.org"), ("ip", "10.0.0.1"), ("phone", "+1 (499) 555-6503")]
+    assert private_data.exact_spans("4539 1488 0343 6467, 4539148803436468") == [("card", 0, 19)]
     assert private_data.SpanModel().spans("") == []
 
 
@@ -127,6 +135,21 @@ def test_boosted_trees_add_loose_formats_and_keep_exact_ones(spark):
     assert [text[a:b] for _, a, b in model.spans(text)] == ["(499) 555-6503", "+1 (499) 555-6503"]
 
 
+def test_words_around_a_number_decide(spark):
+    # Invented numbers, made up for the test.
+    rng = random.Random(8)
+    rows = [
+        (i, f"{made_up(rng, 9)} +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} {made_up(rng, 9)} "
+            f"{rng.randrange(1, 255)}.{rng.randrange(255)}.{rng.randrange(255)}.{rng.randrange(255)} {made_up(rng, 9)}") for i in range(600)
+    ]
+    model = private_data.fit_span_model(frame(spark, rows))
+    for text in ("population 123 456 7890 people", "dated 2024.10.12.08 build", "part 555-123-4567", "section 10 . 2 . 3 . 4"):
+        assert model.spans(text) == [], text
+    found = {"Call me at 415-555-1234": "415-555-1234", "415 555 1234 is my phone": "415 555 1234", "The server is 10 . 2 . 3 . 4 now": "10 . 2 . 3 . 4"}
+    for text, span in found.items():
+        assert [text[a:b] for _, a, b in model.spans(text)] == [span], text
+
+
 def test_loose_formats_are_found_however_many_stand_in_the_texts(spark):
     # Invented numbers and addresses, made up for the test; loose ones are as common as exact ones.
     rng = random.Random(6)
