@@ -3,11 +3,12 @@
 Each text gets four shares: characters per word, symbols per word, repeated
 lines per line and words in repeated three-word runs per word.  Quantile
 sketches of these shares are built per language and source, and merged into
-one per language for sources with few texts.  A text fails where a share lies
-far outside its group: beyond the outer quartile by ``FENCE`` quartile
-distances, and by more than a tolerance that keeps uniform groups from
-rejecting ordinary texts.  Two fixed rules remain: a text needs fifty words,
-and at most half of them in repeated runs.
+one per language.  The fewer texts a source has, the more its language counts in its
+quartiles.  A text fails where a share lies far outside its group: beyond the outer
+quartile by several quartile distances.  In most texts symbols and repetitions are rare,
+so that the quartiles of their shares are both zero.  For these shares there is a
+tolerance, without which a single symbol would reject a text.  Two fixed rules remain: a
+text needs fifty words, and at most half of them in repeated runs.
 
 Only DataFrame functions are used.
 """
@@ -24,12 +25,11 @@ from delaycast.storage import materialize, small_side
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 RUN_WORDS = 3
-FENCE = 3.0
-# Texts that a source needs for thresholds of its own.
-LEAST_GROUP = 200
+# Texts of a source that count as much as those of its whole language.
+LANGUAGE_WEIGHT = 20
 SKETCH_SIZE = 400
-# Shares, and how far each may lie beyond its group's outer quartile at least.
-SHARES = {"word_length": 4.0, "symbol_share": 0.25, "repeated_line_share": 0.25, "repeated_word_share": 0.25}
+# How far a share may lie beyond its group's outer quartile: in quartile distances, and at least.
+SHARES = {"word_length": (5.0, 0.0), "symbol_share": (3.0, 0.25), "repeated_line_share": (3.0, 0.35), "repeated_word_share": (3.0, 0.35)}
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
@@ -115,15 +115,18 @@ def _thresholds(texts: DataFrame, shares: Column, group: list[str]) -> DataFrame
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(shares[s], F.lit(SKETCH_SIZE)).alias(s) for s in SHARES]
     )
     wider = sketches.groupBy(group[0]).agg(*[F.kll_merge_agg_double(s, F.lit(SKETCH_SIZE)).alias(f"all_{s}") for s in SHARES])
-    own = F.col("n") >= LEAST_GROUP
+    weight = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
 
-    def limit(share: str, tolerance: float) -> Column:
-        sketch = F.when(own, F.col(share)).otherwise(F.col(f"all_{share}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(FENCE * (high - low), F.lit(tolerance))
+    def limit(share: str, distances: float, tolerance: float) -> Column:
+        def quantile(rank: float) -> Column:
+            own, all_sources = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(rank)) for c in (share, f"all_{share}"))
+            return weight * own + (1 - weight) * all_sources
+
+        low, high = quantile(0.25), quantile(0.75)
+        return high + F.greatest(distances * (high - low), F.lit(tolerance))
 
     joined = sketches.join(wider, sketches[group[0]].eqNullSafe(wider[group[0]])).drop(wider[group[0]])
-    return joined.select(*group, F.struct(*[limit(s, t).alias(s) for s, t in SHARES.items()]).alias("limits"))
+    return joined.select(*group, F.struct(*[limit(s, *margin).alias(s) for s, margin in SHARES.items()]).alias("limits"))
 
 
 def with_quality(texts: DataFrame, column: str, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:

@@ -200,6 +200,19 @@ def test_quality_counts_and_clean_texts_stay(spark):
     assert (got[103].n_words, got[103].n_repeat_words, got[103].word_chars) == (120, 120, 440)
 
 
+def test_sources_get_limits_of_their_own(spark):
+    # Invented texts: one source writes in longer words, and long words are out of place in the other.
+    rng = random.Random(3)
+
+    def text(letters: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(letters - 2, letters + 2))) for _ in range(80))
+
+    rows = [(i, text((5, 11)[i % 2]), "en", ("news", "law")[i % 2]) for i in range(1200)] + [(5000, text(11), "en", "news"), (5001, text(11), "en", "law")]
+    judged = quality_rules.with_quality(frame(spark, rows, "doc_id long, text string, lang string, source string"), "q")
+    got = {r.doc_id: r.q.kept for r in judged.collect()}
+    assert not got[5000] and got[5001] and sum(got.values()) > 1190
+
+
 def test_line_field_matches_enumeration():
     odds, stay = np.array([0.3, -1.2, 0.8, 2.0]), 0.7
     total, good = 0.0, np.zeros(4)
