@@ -8,6 +8,8 @@ return the columns of the documents they got; the last returns tokens.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,15 @@ from delaycast.llm import bpe, decontamination, jobs, private_data, quality_rule
 from delaycast.storage import materialize
 
 
+def _new_column() -> str:
+    """A column name that no table has."""
+    return f"stage_{uuid.uuid4().hex}"
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return quality_rules.with_quality(docs, "kept_by_rules").where("kept_by_rules.kept").select(*docs.columns)
+    quality = _new_column()
+    return quality_rules.with_quality(docs, quality).where(f"{quality}.kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,15 +36,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark passage of weight."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = decontamination.with_contamination(docs, benchmark, "benchmark_overlap")
-    return found.where("NOT benchmark_overlap.contaminated").select(*docs.columns)
+    overlap = _new_column()
+    found = decontamination.with_contamination(docs, benchmark, overlap)
+    return found.where(f"NOT {overlap}.contaminated").select(*docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
     model = private_data.fit_span_model(docs)
-    found = docs.withColumn("private_spans", private_data.spans_column(spark, F.col("text"), model))
-    redacted = found.withColumn("text", private_data.redacted(F.col("text"), F.col("private_spans")))
+    spans = _new_column()
+    found = docs.withColumn(spans, private_data.spans_column(spark, F.col("text"), model))
+    redacted = found.withColumn("text", private_data.redacted(F.col("text"), F.col(spans)))
     counted = redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
     return counted.select(*docs.columns)
 
