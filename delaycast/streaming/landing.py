@@ -138,16 +138,17 @@ def run_clean_stream(
     return start_batches(lines, store_clean_batches(paths.output, airports_raw), paths, "append", until_caught_up)
 
 
-def _stored(spark: SparkSession, output: str, table: str, schema: T.StructType) -> DataFrame:
-    """Everything stored for ``table``: its newest snapshot and the batches after it."""
+def _stored(spark: SparkSession, output: str, table: str, schema: T.StructType, last: int | None = None) -> DataFrame:
+    """Everything stored for ``table``, up to batch ``last`` if given: its newest snapshot and the batches after it."""
     snapshot, upto = latest_snapshot(spark, os.path.join(output, f"{table}-snapshots"))
-    rows = read_batches(spark, os.path.join(output, table), schema, after=upto).drop("batch_id")
+    rows = read_batches(spark, os.path.join(output, table), schema, after=upto)
+    rows = (rows if last is None else rows.where(F.col("batch_id") <= last)).drop("batch_id")
     return rows if snapshot is None else spark.read.schema(schema).parquet(snapshot).unionByName(rows)
 
 
-def stored_carrier_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Labelled lines per carrier over every file processed so far."""
-    stored = _stored(spark, output, "carriers", CARRIER_COUNT_SCHEMA)
+def stored_carrier_counts(spark: SparkSession, output: str, last: int | None = None) -> DataFrame:
+    """Labelled lines per carrier over every file processed so far, or up to batch ``last``."""
+    stored = _stored(spark, output, "carriers", CARRIER_COUNT_SCHEMA, last)
     return stored.groupBy("UniqueCarrier").agg(F.sum("lines").alias("lines"))
 
 
@@ -166,15 +167,17 @@ def current_clean_table(spark: SparkSession, output: str, keep_key: bool = False
 def compact_clean_table(spark: SparkSession, output: str) -> None:
     """Write what is stored so far as snapshots, so that later reads skip the many small batch folders.
 
-    Run it between scheduled runs of the stream.  Nothing is removed; older
-    folders are no longer read.
+    A batch that lands meanwhile is left for the next snapshot.  Nothing is removed;
+    older folders are no longer read.
     """
-    tables = {"clean": _stored(spark, output, "clean", CLEAN_ROW_SCHEMA), "carriers": stored_carrier_counts(spark, output)}
-    for table, rows in tables.items():
+    for table in ("clean", "carriers"):
+        # The batches are fixed before any row is read.
         batches = committed_batch_folders(spark, os.path.join(output, table))
         snapshots = os.path.join(output, f"{table}-snapshots")
-        if batches and folder_batch(batches[-1]) > latest_snapshot(spark, snapshots)[1]:
-            rows.hint("rebalance").write.mode("errorifexists").parquet(batch_folder(snapshots, folder_batch(batches[-1])))
+        last = folder_batch(batches[-1]) if batches else -1
+        if last > latest_snapshot(spark, snapshots)[1]:
+            rows = _stored(spark, output, "clean", CLEAN_ROW_SCHEMA, last) if table == "clean" else stored_carrier_counts(spark, output, last)
+            rows.hint("rebalance").write.mode("errorifexists").parquet(batch_folder(snapshots, last))
 
 
 def streaming_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
