@@ -31,9 +31,9 @@ from delaycast.storage import hadoop_path, materialize, new_job_dir, spread
 from delaycast.streaming.runner import batch_folder, committed_batch_folders, folder_batch
 
 
-def prepared_flights(spark: SparkSession, data_dir: str, label: str = LABEL) -> FlightPreparation:
+def prepared_flights(spark: SparkSession, data_dir: str, label: str = LABEL, numbered: bool = True) -> FlightPreparation:
     """Every preparation stage over the tables of ``data_dir``."""
-    return prepare_flights(flight_lines(spark, data_dir), airport_lines(spark, data_dir), label)
+    return prepare_flights(flight_lines(spark, data_dir), airport_lines(spark, data_dir), label, numbered=numbered)
 
 
 def ingest_flight_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -112,18 +112,18 @@ def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of arrival delay over all clean rows."""
-    return prepared_flights(spark, data_dir).clean.agg(F.stddev_samp(LABEL).alias("stddev"))
+    return prepared_flights(spark, data_dir, numbered=False).clean.agg(F.stddev_samp(LABEL).alias("stddev"))
 
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the guess that arrival delay equals departure delay, over the clean rows."""
-    clean = prepared_flights(spark, data_dir).clean.withColumn("prediction", F.col("DepDelay"))
+    clean = prepared_flights(spark, data_dir, numbered=False).clean.withColumn("prediction", F.col("DepDelay"))
     return rmse_table(clean, LABEL, "prediction")
 
 
 def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning stage: raw, labelled, joined, clean."""
-    prep = prepared_flights(spark, data_dir)
+    prep = prepared_flights(spark, data_dir, numbered=False)
     label_present = (~(F.col(LABEL).isNull() | F.isnan(LABEL))).cast("bigint")
     first = prep.typed.agg(F.count(F.lit(1)).alias("raw"), F.sum(label_present).alias("labelled"))
     complete = F.lit(True)
@@ -139,7 +139,7 @@ def cleaning_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile_before_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per model column just before the final null drop."""
-    return missing_counts(prepared_flights(spark, data_dir).before_drop, CLEAN_COLUMNS)
+    return missing_counts(prepared_flights(spark, data_dir, numbered=False).before_drop, CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- features and models
@@ -149,20 +149,21 @@ def _carrier_count(prep) -> int:
     return prep.carriers.count()
 
 
+def _encoded_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows, written once, with the dummy vectors of an encoder fitted on them."""
+    prep = prepared_flights(spark, data_dir)
+    clean = materialize(spread(prep.clean_columns(), prep.typed), "clean-flights")
+    return encoding.one_hot(clean, encoding.fit_one_hot(clean, _carrier_count(prep)))
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dummy lists of weekday, month and carrier index for every clean row."""
-    prep = prepared_flights(spark, data_dir)
-    clean = prep.clean_columns()
-    encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
-    return encoding.dummies_as_arrays(encoding.one_hot(clean, encoder))
+    return encoding.dummies_as_arrays(_encoded_flights(spark, data_dir))
 
 
 def linear_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and flat linear feature list of every clean row."""
-    prep = prepared_flights(spark, data_dir)
-    clean = prep.clean_columns()
-    encoder = encoding.fit_one_hot(clean, _carrier_count(prep))
-    return encoding.features_as_array(encoding.linear_assembler().transform(encoding.one_hot(clean, encoder)), LABEL)
+    return encoding.features_as_array(encoding.linear_assembler().transform(_encoded_flights(spark, data_dir)), LABEL)
 
 
 def tree_feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,7 +429,7 @@ def carrier_route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame
     """Arrival-delay summary per carrier and route over the clean flights."""
     # The clean rows with their codes still attached: the same rows the clean
     # table keeps, before the codes are dropped.
-    clean_with_codes = drop_incomplete_rows(prepared_flights(spark, data_dir).joined)
+    clean_with_codes = drop_incomplete_rows(prepared_flights(spark, data_dir, numbered=False).joined)
     return profiles.route_delay_profile(clean_with_codes)
 
 

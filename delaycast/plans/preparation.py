@@ -45,7 +45,7 @@ class FlightPreparation:
 
     typed: DataFrame
     labelled: DataFrame
-    carriers: DataFrame
+    carriers: DataFrame | None
     airports: DataFrame
     joined: DataFrame
     before_drop: DataFrame
@@ -59,19 +59,29 @@ class FlightPreparation:
 
 
 def prepare_flights(
-    raw_flights: DataFrame, raw_airports: DataFrame, label: str = LABEL, carriers: DataFrame | None = None
+    raw_flights: DataFrame,
+    raw_airports: DataFrame,
+    label: str = LABEL,
+    carriers: DataFrame | None = None,
+    numbered: bool = True,
 ) -> FlightPreparation:
     """Build every stage from raw flight lines and the raw airport lookup.
 
     ``carriers`` is a carrier index already computed (and written) from the
-    same lines; without it the index is computed and written first.
+    same lines; without it the index is computed and written first.  That takes
+    a pass over the flights, which jobs save that only ask whether a carrier is
+    missing: unless ``numbered``, every carrier has the number zero.
     """
     typed = type_flight_lines(raw_flights)
     labelled = drop_null_label(typed, label)
-    carriers = carriers if carriers is not None else materialize(carrier_index(labelled), "carrier-index")
+    if carriers is None and numbered:
+        carriers = materialize(carrier_index(labelled), "carrier-index")
     airports = project_airports(raw_airports)
     timed = schedule_features(with_row_key(labelled))
-    indexed = apply_carrier_index(timed, carriers)
+    if carriers is None:
+        indexed = timed.withColumn("UniqueCarrierInt", F.when(F.col("UniqueCarrier").isNotNull(), 0.0))
+    else:
+        indexed = apply_carrier_index(timed, carriers)
     joined = join_both_airports(indexed, airports)
     before_drop = drop_unused_columns(joined, keep=[ROW_KEY])
     clean = drop_incomplete_rows(before_drop)

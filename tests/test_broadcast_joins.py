@@ -17,7 +17,11 @@ def low_threshold(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [jobs.clean_flight_table, jobs.linear_feature_view, jobs.tree_feature_view, jobs.late_flight_lines])
+def clean_rows(spark, data_dir):
+    return jobs.prepared_flights(spark, data_dir).clean
+
+
+@pytest.mark.parametrize("job", [clean_rows, jobs.tree_feature_view, jobs.late_flight_lines])
 def test_flights_are_not_shuffled_by_carrier_or_file(spark, tiny, low_threshold, job):
     plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan

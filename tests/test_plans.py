@@ -31,3 +31,9 @@ def test_quality_checks_aggregate_partially(spark, tiny):
         text = plan_text(job(spark, tiny))
         assert "partial_" in text or "HashAggregate" in text
         assert "BatchEvalPython" not in text
+
+
+def test_jobs_without_carrier_numbers_read_the_flights_once(spark, tiny):
+    for job in (jobs.baseline_stddev, jobs.prediction_rmse, jobs.null_profile_before_drop):
+        assert not [file for file in job(spark, tiny).inputFiles() if "carrier-index" in file]
+    assert [file for file in jobs.tree_feature_view(spark, tiny).inputFiles() if "carrier-index" in file]
