@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from delaycast.llm.rolling import POWERS, mixed, prefix_sums
 from delaycast.llm.text_arrays import text_slices
-from delaycast.storage import materialize, small_side
+from delaycast.storage import materialize
 
 LENGTH = 100
 # Different stretches of one anchor that are sorted in one task.
@@ -41,8 +41,10 @@ MOST_STRETCHES = 20_000
 _GRAM = 16
 _POSITION_BITS = 28
 _NO_ID = -(1 << 63)
-# Texts whose list of stretches may be sent to all tasks instead of moving the texts.
-_SENT_TEXTS = 500_000
+# Lists of stretches up to this size are sent to all tasks; beyond it the texts are moved instead.
+_SENT_BYTES = 256 << 20
+# What a text and each of its stretches take in such a list.
+_TEXT_BYTES, _STRETCH_BYTES = 48, 32
 # Stretch text sorted at once.
 _BLOCK_BYTES = 1 << 18
 
@@ -308,13 +310,19 @@ def _expand(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return expand
 
 
+def _sent_if_small(wanted: DataFrame, most_bytes: int) -> DataFrame:
+    """``wanted``, marked for broadcast if all its lists of ``stretches`` take at most ``most_bytes``."""
+    size = wanted.agg(F.sum(F.size("stretches") * F.lit(_STRETCH_BYTES).cast("long") + _TEXT_BYTES)).first()[0] or 0
+    return F.broadcast(wanted) if size <= most_bytes else wanted
+
+
 def _contents(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """The bytes of stretches, cut from their texts: ``anchor``, ``doc``, ``place``, ``content``."""
     key = F.shiftright("place", _COUNT_BITS).bitwiseAND((1 << _KEY_BITS) - 1)
     wanted = stretches.select("doc", key.alias("key"), F.struct("anchor", "place").alias("stretch"))
     wanted = wanted.groupBy("doc", "key").agg(F.collect_set("stretch").alias("stretches"))
     joined = texts.dropDuplicates(["doc", "key"]) if texts.groupBy("doc", "key").count().where("count > 1").limit(1).count() else texts
-    joined = joined.join(small_side(materialize(wanted, "wanted"), _SENT_TEXTS), ["doc", "key"]).select("doc", F.col("text").cast("binary").alias("text"), F.explode("stretches").alias("s"))
+    joined = joined.join(_sent_if_small(materialize(wanted, "wanted"), _SENT_BYTES), ["doc", "key"]).select("doc", F.col("text").cast("binary").alias("text"), F.explode("stretches").alias("s"))
     start = F.shiftright("s.place", _KEY_BITS + _COUNT_BITS)
     size = F.col("s.place").bitwiseAND((1 << _COUNT_BITS) - 1) + (length - 1)
     return joined.select("s.anchor", "doc", "s.place", F.substring(F.col("text"), (start + 1).cast("int"), size.cast("int")).alias("content"))

@@ -72,7 +72,9 @@ def test_components_settle_in_few_rounds_in_any_order(spark, monkeypatch):
     assert written.count("labels-around") <= 12
 
 
-def test_repeated_strings_are_removed_after_their_first_start(spark, texts):
+@pytest.mark.parametrize("most_bytes", [repeated_text._SENT_BYTES, 0])
+def test_repeated_strings_are_removed_after_their_first_start(spark, texts, monkeypatch, most_bytes):
+    monkeypatch.setattr(repeated_text, "_SENT_BYTES", most_bytes)
     for most in (repeated_text.MOST_STRETCHES, 2):
         got = {r.doc_id: r.kept.decode("utf-8", "replace") for r in repeated_text.without_repeats(frame(spark, texts), most_stretches=most).collect()}
         seen = set()
@@ -85,6 +87,17 @@ def test_repeated_strings_are_removed_after_their_first_start(spark, texts):
             assert got[i] == np.frombuffer(data, np.uint8)[~gone].tobytes().decode("utf-8", "replace")
 
 
+def test_lists_of_stretches_are_sent_by_their_size(spark):
+    # Few texts with many stretches are as large as many texts with few.
+    few = spark.range(3).selectExpr("id AS doc", "sequence(1, 1000) AS stretches")
+
+    def sent(most_bytes):
+        return "broadcast" in repeated_text._sent_if_small(few, most_bytes)._jdf.queryExecution().analyzed().toString()
+
+    assert sent(100_000) and not sent(90_000)
+    assert repeated_text._sent_if_small(few.limit(0), 0).count() == 0
+
+
 def test_archives_give_pages_back_with_record_starts_inside_payloads(spark):
     trap = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 7\r\n\r\nabcdefg\r\n\r\nWARC/1.1\r\n</p>"
     pages = [(1, "u", "same"), (2, "u\r\nv", "same"), (3, None, trap), (4, "u\u2028WARC-Refers-To: <urn:page:9>\x85x", None), (5, "u", trap * 40), (6, "u", "é漢" * 500)]
