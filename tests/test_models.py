@@ -6,9 +6,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from delaycast.operators.encoding import linear_inputs, tree_inputs
-from delaycast.operators.models import lasso, one_feature_lasso_path
+from delaycast.operators.models import cross_validated_lasso, lasso, one_feature_lasso_path
+from delaycast.operators.scoring import rmse_value
 from delaycast.plans import jobs
 from delaycast.plans.modeling import (
     build_model_table,
@@ -220,3 +222,23 @@ def test_report_from_one_folder_of_csv_files(spark, tiny, scratch):
         assert got[model].value == pytest.approx(want[model].value, rel=1e-6)
         assert got[model].reg_param == want[model].reg_param
     assert all(r.value < got["baseline"].value for m, r in got.items() if m != "baseline")
+
+
+def test_cross_validation_keeps_no_rows_in_memory(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i % 3, float(a + 2 * b + e), Vectors.dense(a, 3e7 * b + 6e8, 0.0)) for i, (a, b, e) in enumerate(rng.normal(size=(300, 3)))]
+    frame = spark.createDataFrame(rows, ["fold", "y", "features"])
+
+    def kept(*_):
+        raise AssertionError("rows are kept in memory")
+
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(frame), name, kept)
+    tuned = cross_validated_lasso(frame, "y", "fold", reg_grid=(0.1, 1.0))
+    direct = lasso("y", reg_param=0.1).fit(frame)
+    assert np.allclose(tuned.bestModel.coefficients.toArray(), direct.coefficients.toArray(), atol=1e-6)
+    errors = []
+    for fold in range(3):
+        model = lasso("y", reg_param=0.1).fit(frame.where(frame.fold != fold))
+        errors.append(rmse_value(model.transform(frame.where(frame.fold == fold)), "y"))
+    assert np.isclose(tuned.avgMetrics[0], np.mean(errors), rtol=1e-6)
