@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from delaycast.operators.encoding import linear_inputs, tree_inputs
 from delaycast.operators.models import cross_validated_lasso, lasso, one_feature_lasso_path
 from delaycast.operators.scoring import rmse_value
-from delaycast.plans import jobs
+from delaycast.plans import jobs, modeling
 from delaycast.plans.modeling import (
     build_model_table,
     fit_boosted,
@@ -242,3 +242,10 @@ def test_cross_validation_keeps_no_rows_in_memory(spark, monkeypatch):
         model = lasso("y", reg_param=0.1).fit(frame.where(frame.fold != fold))
         errors.append(rmse_value(model.transform(frame.where(frame.fold == fold)), "y"))
     assert np.isclose(tuned.avgMetrics[0], np.mean(errors), rtol=1e-6)
+
+
+def test_tree_partitions_do_not_grow_with_the_table(tiny_table, monkeypatch):
+    train, _ = tiny_table.split_sizes()
+    monkeypatch.setattr(modeling, "TREE_PARTITION_ROWS", train // 40)
+    rows = modeling._tree_training_rows(tiny_table, modeling.tree_rows(tiny_table))
+    assert rows.count() == train and rows.rdd.getNumPartitions() >= 40
