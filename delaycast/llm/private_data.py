@@ -34,10 +34,10 @@ from delaycast.storage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 PRECISION = 0.98
-# Texts that examples are taken from.
-SAMPLE_TEXTS = 20_000
-# Examples that the trees learn from and thresholds are set on.
-MOST_EXAMPLES = 200_000
+# Different examples that one task of a fit works on.
+TASK_EXAMPLES = 50_000
+# Thresholds are multiples of one part in so many.
+SCORE_STEPS = 10_000
 _SEED = 7
 
 Span = tuple[str, int, int]
@@ -281,25 +281,24 @@ def _exported(node) -> tuple | float:
     return int(split.featureIndex()), float(split.threshold()), _exported(node.leftChild()), _exported(node.rightChild())
 
 
-def _threshold(scored: list[tuple[float, float]], precision: float) -> float | None:
-    """The lowest score from which on the share of true examples is at least ``precision``."""
-    lowest, true = None, 0.0
-    ordered = sorted(scored, reverse=True)
-    for i, (score, label) in enumerate(ordered):
-        true += label
-        last_of_ties = i + 1 == len(ordered) or ordered[i + 1][0] < score
-        if last_of_ties and true >= precision * (i + 1):
+def _threshold(scored: list[tuple[float, float, int]], precision: float) -> float | None:
+    """The lowest score from which on the share of true examples is at least ``precision``.
+
+    ``scored`` has the true and all examples of each score.
+    """
+    lowest, true, count = None, 0.0, 0
+    for score, true_here, count_here in sorted(scored, reverse=True):
+        true, count = true + true_here, count + count_here
+        if true >= precision * count:
             lowest = score
     return lowest
 
 
-def fit_span_model(
-    texts: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS, precision: float = PRECISION, most_examples: int = MOST_EXAMPLES
-) -> SpanModel:
-    """Train on a random sample of about ``sample_texts`` texts and at most about ``most_examples`` spans in them.
+def fit_span_model(texts: DataFrame, text: str = "text", precision: float = PRECISION) -> SpanModel:
+    """Train on the examples that all ``texts`` give.
 
-    Without examples of both classes the model selects no proposals, so only
-    exact formats count.
+    Examples with the same features are one row with their number as weight.  Without examples of
+    both classes the model selects no proposals, so only exact formats count.
     """
 
     @F.arrow_udf("array<struct<features:array<double>,label:double>>")
@@ -308,21 +307,26 @@ def fit_span_model(
         kind = pa.struct([("features", pa.list_(pa.float64())), ("label", pa.float64())])
         return pa.array(rows, pa.list_(kind))
 
-    share = min(1.0, sample_texts / max(texts.count(), 1))
-    sample = texts.select(text).sample(share, _SEED) if share < 1 else texts.select(text)
-    found = sample.select(F.explode(found_examples.asNondeterministic()(F.col(text))).alias("e")).select("e.*")
-    found = materialize(found.withColumn("held_back", F.rand(_SEED) < 1 / 3), "span-examples")
-    found = found.sample(min(1.0, most_examples / max(found.count(), 1)), _SEED)
-    training = found.where(~F.col("held_back")).select(array_to_vector("features").alias("features"), "label")
+    found = texts.select(F.explode(found_examples.asNondeterministic()(F.col(text))).alias("e")).select("e.*")
+    found = found.withColumn("held_back", F.rand(_SEED) < 1 / 3).groupBy("features", "label", "held_back")
+    found = materialize(found.agg(F.count("*").alias("examples")), "span-examples")
+    training = found.where(~F.col("held_back")).select(array_to_vector("features").alias("features"), "label", F.col("examples").cast("double"))
     if training.select("label").distinct().count() < 2:
         return SpanModel()
-    fitted = GBTClassifier(maxIter=30, maxDepth=5, seed=_SEED).fit(training.coalesce(1))
+    fitted = GBTClassifier(maxIter=30, maxDepth=5, seed=_SEED, weightCol="examples").fit(training.coalesce(1 + found.count() // TASK_EXAMPLES))
     model = SpanModel([(w, _exported(t._call_java("rootNode"))) for w, t in zip(fitted.treeWeights, fitted.trees)])
-    held_back = [(row.features, row.label) for row in found.where("held_back").toLocalIterator()]
-    for i, kind in enumerate(KINDS):
-        threshold = _threshold([(model.score(f), y) for f, y in held_back if f[i]], precision)
+
+    @F.arrow_udf("int")
+    def step(features: pa.Array) -> pa.Array:
+        return pa.array([math.floor(model.score(f) * SCORE_STEPS) for f in features.to_pylist()], pa.int32())
+
+    kind = F.array_position(F.slice("features", 1, len(KINDS)), 1.0).alias("kind")
+    steps = found.where("held_back").select(kind, step("features").alias("step"), "label", "examples").groupBy("kind", "step")
+    steps = steps.agg(F.sum(F.col("label") * F.col("examples")).alias("true"), F.sum("examples").alias("examples")).collect()
+    for i, name in enumerate(KINDS, 1):
+        threshold = _threshold([(row.step / SCORE_STEPS, row.true, row.examples) for row in steps if row.kind == i], precision)
         if threshold is not None:
-            model.thresholds[kind] = max(threshold, 0.5)
+            model.thresholds[name] = max(threshold, 0.5)
     return model
 
 

@@ -148,6 +148,18 @@ def test_boosted_trees_add_loose_formats_and_keep_exact_ones(spark):
     assert [text[a:b] for _, a, b in model.spans(text)] == ["(499) 555-6503", "+1 (499) 555-6503"]
 
 
+def test_loose_private_spans_are_learned_from_all_texts(spark, monkeypatch):
+    # Made up for the test: numbers of nobody.
+    rows = [(f"d{i}", f"Call +1 555 010 {1000 + i} about part 123 456 {1000 + i}.") for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id string, text string")
+
+    def sampled(*_, **__):
+        raise AssertionError("only a sample of the texts is read")
+
+    monkeypatch.setattr(type(texts), "sample", sampled)
+    assert private_data.fit_span_model(texts).trees
+
+
 def test_words_around_a_number_decide(spark):
     # Invented numbers, made up for the test.
     rng = random.Random(8)
