@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+from delaycast.operators import quality
 from delaycast.operators.quality import (
     bad_airport_coordinates,
     clock_format_profile,
@@ -90,6 +91,19 @@ def test_repeated_and_distinct_lines(spark):
     assert sum(c - 1 for _, c in reps) == df.count() - dedup.count()
 
 
+def test_only_lines_with_repeated_hashes_are_compared_whole(spark, monkeypatch):
+    rows = [line(src_line=2)] * 3 + [line(src_line=3, TailNum="N1"), line(src_line=3, TailNum=None), line(src_line=4)]
+    df = lines_df(spark, rows)
+    alone, rest = quality.split_by_repeats(df, df.columns)
+    assert sorted((r.src_line, r.TailNum or "") for r in alone.collect()) == [(3, ""), (3, "N1"), (4, "")]
+    assert [r.src_line for r in rest.collect()] == [2, 2, 2]
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+    few = sorted(distinct_lines(df).collect(), key=repr), repeated_lines(df).collect()
+    monkeypatch.setattr(quality, "BROADCAST_ROW_LIMIT", 0)
+    assert quality.split_by_repeats(df, df.columns)[0].count() == 0
+    assert (sorted(distinct_lines(df).collect(), key=repr), repeated_lines(df).collect()) == few
+
+
 def test_late_lines_tie_goes_to_later_month(spark):
     rows = [
         line("m.csv", 2, Month="3"), line("m.csv", 3, Month="3"), line("m.csv", 4, Month="2"),
