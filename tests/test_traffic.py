@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from delaycast.operators import congestion, network, rotations
 from delaycast.plans import traffic
+from delaycast.storage import partitions_for
 
 TIMED = "TailNum string, Origin string, dep_seconds long, arr_delay double, dep_delay double"
 DAY = 86_400
@@ -127,3 +128,12 @@ def test_importance_with_dead_ends_and_without_lines(spark):
     got = {r.airport: r.importance for r in network.airport_importance(lines).collect()}
     assert sum(got.values()) == pytest.approx(1) and got["B"] > got["A"] and set(got) == {"A", "B", "C"}
     assert network.airport_importance(lines.limit(0)).collect() == []
+
+
+def test_partitions_follow_the_number_of_lines(spark, tiny, monkeypatch):
+    assert partitions_for(spark.range(100), task_rows=5) == 21
+    timed = traffic.distinct_timed_lines(spark, tiny)
+    for module, found in ((rotations, rotations.previous_legs), (congestion, congestion.recent_departures)):
+        monkeypatch.setattr(module, "partitions_for", lambda df: 21)
+        plan = found(timed)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(", 21), REPARTITION_BY_NUM") >= 2
