@@ -57,6 +57,8 @@ _LOOSE_EMAIL = re.compile(
     r"(?:(?:\x20?[\[(]dot[\])]\x20?|\x20dot\x20|\x20?\.\x20?)[A-Za-z0-9-]{1,63}){1,4}",
     re.IGNORECASE,
 )
+_AT = re.compile(r"[\x20\[(][aA][tT](?=[\x20\])])|@")
+_BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]+\Z", re.IGNORECASE)
 # Ways to spell the signs of an address: at, dot.
 _EMAIL_SIGNS = (
     (" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."), (" [at] ", "."), ("[at]", "."), (" (at) ", "."), ("(at)", "."),
@@ -119,6 +121,20 @@ def exact_spans(text: str) -> list[Span]:
     return spans
 
 
+def _loose_emails(text: str) -> list[Span]:
+    """All that ``_LOOSE_EMAIL`` finds.  It is tried only where a sign follows, not from every letter of the text."""
+    spans: list[Span] = []
+    floor = 0
+    for sign in _AT.finditer(text):
+        end = sign.start() - (text[sign.start() - 1 : sign.start()] == " ")
+        local = _BEFORE_AT.search(text, max(floor, end - 64), end)
+        found = local and _LOOSE_EMAIL.match(text, local.start())
+        if found:
+            spans.append(("email", *found.span()))
+            floor = found.end()
+    return spans
+
+
 def proposed_spans(text: str) -> list[Span]:
     """Everything that might be personal data; spans may overlap."""
     spans: list[Span] = []
@@ -129,8 +145,7 @@ def proposed_spans(text: str) -> list[Span]:
         if count >= 13:
             spans.append(("card", *m.span()))
     spans += [("ip", *m.span()) for m in _LOOSE_IP.finditer(text)]
-    spans += [("email", *m.span()) for m in _LOOSE_EMAIL.finditer(text)]
-    return spans
+    return spans + _loose_emails(text)
 
 
 def span_features(text: str, span: Span) -> list[float]:

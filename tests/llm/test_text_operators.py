@@ -148,6 +148,24 @@ def test_boosted_trees_add_loose_formats_and_keep_exact_ones(spark):
     assert [text[a:b] for _, a, b in model.spans(text)] == ["(499) 555-6503", "+1 (499) 555-6503"]
 
 
+def test_loose_addresses_are_looked_for_only_at_their_signs(monkeypatch):
+    # Made-up pieces of addresses in random order.
+    rng = random.Random(1)
+    pieces = ["jo", "b.c", " ", " at ", "AT", "@", "[at]", " (at) ", " dot ", ".", "[dot]", "x" * 70, "-", "\u0130", "\u212a", "\u00e9", "\n", "at", " @ "]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(2, 14))) for _ in range(20_000)]
+    pattern = private_data._LOOSE_EMAIL
+    everywhere = [[("email", *m.span()) for m in pattern.finditer(text)] for text in texts]
+    assert sum(map(len, everywhere)) > 500
+    assert [[s for s in private_data.proposed_spans(text) if s[0] == "email"] for text in texts] == everywhere
+
+    class NotUsed:
+        def __getattr__(self, name):
+            raise AssertionError("tried on a text without a sign")
+
+    monkeypatch.setattr(private_data, "_LOOSE_EMAIL", NotUsed())
+    assert private_data.proposed_spans("that flat has no address. " * 100) == []
+
+
 def test_loose_private_spans_are_learned_from_all_texts(spark, monkeypatch):
     # Made up for the test: numbers of nobody.
     rows = [(f"d{i}", f"Call +1 555 010 {1000 + i} about part 123 456 {1000 + i}.") for i in range(60)]
