@@ -232,19 +232,24 @@ def parted_below(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     # The suffix at place i has its remainder at place by_symbol[i], its neighbour's is at by_symbol[i - 1].
     first = transform[by_symbol]
     parted = np.append(True, first[1:] != first[:-1])
-    open_places = np.flatnonzero(~parted)
-    before, upto = by_symbol[open_places - 1] + 1, by_symbol[open_places] + 1
-    fresh = np.flatnonzero(parted)
+    fresh, closed = np.flatnonzero(parted), 0
+    # Places that are not parted yet, each after the one before it.
+    places = np.flatnonzero(~parted | np.append(~parted[1:], False))
+    ends = by_symbol[places] + 1
     for _ in range(1, length):
-        if not len(fresh) or not len(open_places):
+        if not len(fresh) or not len(places):
             break
-        begun = np.zeros(n + 1, np.int32)
-        begun[fresh + 1] = 1
-        np.cumsum(begun, out=begun)
-        found = begun[upto] > begun[before]
-        fresh = open_places[found]
+        # For each place, how many fresh borders stand up to its remainder.
+        begun = np.repeat(np.arange(len(fresh) + 1, dtype=np.int32), np.diff(fresh + 1, prepend=0, append=n + 1))[ends]
+        fresh = places[np.flatnonzero(begun[1:] != begun[:-1]) + 1]
+        fresh = fresh[~parted[fresh]]
         parted[fresh] = True
-        open_places, before, upto = open_places[~found], before[~found], upto[~found]
+        closed += len(fresh)
+        # Parted places stay listed until they are worth a copy of the lists.
+        if 8 * closed > len(places):
+            still = ~parted[places]
+            still = np.flatnonzero(still | np.append(still[1:], False))
+            places, ends, closed = places[still], ends[still], 0
     return parted
 
 

@@ -87,6 +87,17 @@ def test_repeated_strings_are_removed_after_their_first_start(spark, texts, monk
             assert got[i] == np.frombuffer(data, np.uint8)[~gone].tobytes().decode("utf-8", "replace")
 
 
+def test_neighbours_in_suffix_order_part_where_their_symbols_differ():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        symbols = np.append(rng.integers(1, rng.integers(2, 5), rng.integers(1, 200)), 0).astype(np.uint16)
+        length = int(rng.integers(1, 30))
+        order = repeated_text.suffix_order(symbols)
+        begins = [tuple(symbols[i : i + length]) for i in order]
+        alike = [a == b and len(a) == length for a, b in zip(begins, begins[1:])]
+        assert repeated_text.parted_below(symbols, order, length).tolist() == [True] + [not x for x in alike]
+
+
 def test_lists_of_stretches_are_sent_by_their_size(spark):
     # Few texts with many stretches are as large as many texts with few.
     few = spark.range(3).selectExpr("id AS doc", "sequence(1, 1000) AS stretches")
