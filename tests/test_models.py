@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from delaycast.operators.encoding import linear_inputs, tree_inputs
 from delaycast.operators.models import cross_validated_lasso, lasso, one_feature_lasso_path
@@ -249,3 +250,22 @@ def test_tree_partitions_do_not_grow_with_the_table(tiny_table, monkeypatch):
     monkeypatch.setattr(modeling, "TREE_PARTITION_ROWS", train // 40)
     rows = modeling._tree_training_rows(tiny_table, modeling.tree_rows(tiny_table))
     assert rows.count() == train and rows.rdd.getNumPartitions() >= 40
+
+
+def test_tree_partitions_of_a_file_with_one_row_group(spark, scratch, monkeypatch):
+    """A file with one row group is read in many partitions, of which one has all rows."""
+    path = os.path.join(scratch, "rows")
+    values = [F.rand(i).alias(f"c{i}") for i in range(4)]
+    spark.range(20_000).select("id", *values, (F.col("id") % 4 > 0).alias("is_train")).coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        rows = spark.read.parquet(path).withColumn("ArrDelay", F.col("c0"))
+        table = modeling.ModelTable(spark, rows, 1, rows, rows)
+        inputs = modeling.TreeInputs(None, rows.withColumn("indexed", F.col("c1")), 32)
+        monkeypatch.setattr(modeling, "TREE_PARTITION_ROWS", 1500)
+        assert rows.rdd.getNumPartitions() > 11
+        sizes = modeling._tree_training_rows(table, inputs).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(r["count"] for r in sizes) == 15_000
+    assert max(r["count"] for r in sizes) <= 1500
