@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -269,3 +270,23 @@ def test_tree_partitions_of_a_file_with_one_row_group(spark, scratch, monkeypatc
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sum(r["count"] for r in sizes) == 15_000
     assert max(r["count"] for r in sizes) <= 1500
+
+
+def test_models_are_fitted_one_after_the_other(tiny_table, monkeypatch):
+    running, most = set(), []
+
+    def watched(name, fit):
+        def run(*args):
+            running.add(name)
+            most.append(len(running))
+            time.sleep(0.2)
+            running.remove(name)
+            return fit
+
+        return run
+
+    for name in ("fit_tuned_lasso", "fit_forest", "fit_boosted"):
+        monkeypatch.setattr(modeling, name, watched(name, name))
+    models = modeling.fit_models(tiny_table)
+    assert (models.linear, models.forest, models.boosted) == ("fit_tuned_lasso", "fit_forest", "fit_boosted")
+    assert most == [1, 1, 1]
